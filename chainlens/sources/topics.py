@@ -42,7 +42,7 @@ RECORD_ID = ("topic", "partition", "offset")
 def snapshot_schema(coins: Sequence[str] = ("bitcoin", "ethereum"), currency: str = "usd", price_type: str = "float") -> str:
     """DDL of a price snapshot: per coin, the current and the 24-hour-old price."""
     inner = f"{currency}: {price_type}, {currency}_yesterday: {price_type}"
-    return ", ".join(f"`{c}`: struct<{inner}>" for c in coins)
+    return "struct<" + ", ".join(f"`{c}`: struct<{inner}>" for c in coins) + ">"
 
 
 def read_topic(spark: SparkSession, source: dict, stream: bool = False) -> DataFrame:
