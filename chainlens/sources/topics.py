@@ -113,9 +113,17 @@ def current_total(coins: Sequence[str] = ("bitcoin", "ethereum"), currency: str
 
 
 def encode_snapshots(
-    wide: DataFrame, coins: Sequence[str] = ("bitcoin", "ethereum"), currency: str = "usd", key: str | None = None
+    wide: DataFrame,
+    coins: Sequence[str] = ("bitcoin", "ethereum"),
+    currency: str = "usd",
+    key: str | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Wide snapshot columns to topic records: UTF-8 JSON `value`, optional `key`."""
+    """Wide snapshot columns to topic records: UTF-8 JSON `value`, optional `key`.
+
+    The body is {coin: {currency, currency_yesterday}}; NULL prices are left
+    out of the JSON.  Columns named in `keep` are carried beside the record.
+    """
     body = F.struct(
         *[
             F.struct(
@@ -127,7 +135,7 @@ def encode_snapshots(
     )
     value = F.encode(F.to_json(body), "UTF-8")
     k = F.encode(F.col(key).cast("string"), "UTF-8") if key else F.lit(None).cast("binary")
-    return wide.select(k.alias("key"), value.alias("value"))
+    return wide.select(k.alias("key"), value.alias("value"), *keep)
 
 
 def write_topic(records: DataFrame, sink: dict, batch_id: int | None = None) -> None:
