@@ -105,14 +105,15 @@ def mempool_fee_windows_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def channel_counts(parsed: DataFrame) -> DataFrame:
-    """Frames per hour and top-level key; rejected frames count under key NULL."""
-    ok = parsed.filter(~F.col("rejected")).select(
-        F.date_trunc("hour", "received_at").alias("hour"), F.explode(F.map_keys(J.as_map(F.col("msg")))).alias("key")
-    )
-    bad = parsed.filter(F.col("rejected")).select(
-        F.date_trunc("hour", "received_at").alias("hour"), F.lit(None).cast("string").alias("key")
+    """Frames per hour and top-level key; rejected frames count under key NULL.
+
+    Written as a single projection so it runs unchanged on a stream.
+    """
+    keys = F.when(F.col("rejected"), F.array(F.lit(None).cast("string"))).otherwise(
+        F.map_keys(J.as_map(F.col("msg")))
     )
-    return ok.unionByName(bad).groupBy("hour", "key").agg(F.count(F.lit(1)).alias("n_frames"))
+    k = parsed.select(F.date_trunc("hour", "received_at").alias("hour"), F.explode(keys).alias("key"))
+    return k.groupBy("hour", "key").agg(F.count(F.lit(1)).alias("n_frames"))
 
 
 def mempool_channel_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

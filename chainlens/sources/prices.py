@@ -35,7 +35,10 @@ def spot_objects(responses: DataFrame) -> DataFrame:
 
 
 def spot_quotes(
-    responses: DataFrame, coins: Sequence[str] | None = None, currencies: Sequence[str] | None = None
+    responses: DataFrame,
+    coins: Sequence[str] | None = None,
+    currencies: Sequence[str] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """One quote per (poll_id, coin, currency) with a numeric price.
 
@@ -66,7 +69,7 @@ def spot_quotes(
         J.number(F.try_element_at("_cm", F.col("currency"))).alias("price"),
         F.timestamp_seconds(J.number(F.try_element_at("_cm", F.lit("last_updated_at")))).alias("last_updated_at"),
     ).filter(F.col("price").isNotNull())
-    return r.dropDuplicates(["poll_id", "coin", "currency"])
+    return r.dropDuplicates(["poll_id", "coin", "currency"]) if dedupe else r
 
 
 def history_points(responses: DataFrame) -> DataFrame:
