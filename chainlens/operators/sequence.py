@@ -63,3 +63,23 @@ def prior_running_max(
     res = b.join(carry, on=[*keys, "_bk"], how="left")
     both = F.greatest("_in", "_carry")  # greatest skips NULLs
     return res.withColumn(out, both).drop("_bk", "_in", "_carry")
+
+
+def running_total(
+    df: DataFrame,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Add `out`: the sum of `value` over rows of the same keys up to and including this one."""
+    b = df.withColumn("_bk", bucket)
+    w = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_in", F.sum(value).over(w))
+    tot = b.groupBy(*keys, "_bk").agg(F.sum(value).alias("_bt"))
+    wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tot.withColumn("_carry", F.sum("_bt").over(wb)).select(*keys, "_bk", "_carry")
+    res = b.join(carry, on=[*keys, "_bk"], how="left")
+    return res.withColumn(out, F.col("_in") + F.coalesce(F.col("_carry"), F.lit(0))).drop("_bk", "_in", "_carry")

@@ -120,3 +120,15 @@ SELECT ts, 'crypto_producer', instance, 'errors_sending_total', CAST(err AS DOUB
 UNION ALL
 SELECT ts, job, instance, metric, value FROM dur WHERE rn = 1
 """
+
+# Current counters and summaries of every producer run.
+STREAM_DELIVERY_COUNTS_SQL = "WITH " + _SENDS + r""",
+t AS (SELECT DISTINCT * FROM op_timings)
+SELECT instance, run_id, 'messages_sent_total' AS metric, CAST(count(*) FILTER (WHERE outcome = 'ok') AS DOUBLE) AS value FROM s GROUP BY ALL
+UNION ALL
+SELECT instance, run_id, 'errors_sending_total', CAST(count(*) FILTER (WHERE outcome = 'async_error') AS DOUBLE) FROM s GROUP BY ALL
+UNION ALL
+SELECT instance, run_id, metric || '_count', CAST(count(*) AS DOUBLE) FROM t GROUP BY ALL
+UNION ALL
+SELECT instance, run_id, metric || '_sum', sum(seconds) FROM t GROUP BY ALL
+"""

@@ -221,43 +221,66 @@ def hourly_returns(quotes: DataFrame) -> DataFrame:
     return j.select("coin", "hour", F.log(F.col("price") / F.col("prev")).alias("ret"))
 
 
+PAIR_STATS_SCHEMA = "i int, j int, n long, sa double, sb double, saa double, sbb double, sab double"
+
+
+def _pair_sums(n_cols: int):
+    """Per task: pairwise sufficient statistics of the rows it holds (NaN = missing)."""
+
+    def run(frames):
+        import numpy as np
+        import pandas as pd
+
+        N = np.zeros((n_cols, n_cols))
+        SA = np.zeros((n_cols, n_cols))
+        SAA = np.zeros((n_cols, n_cols))
+        SAB = np.zeros((n_cols, n_cols))
+        for pdf in frames:
+            X = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            M = (~np.isnan(X)).astype("float64")
+            Z = np.where(M > 0, X, 0.0)
+            N += M.T @ M  # hours where both are present
+            SA += Z.T @ M  # SA[a, b]: sum of a over hours where b is present
+            SAA += (Z * Z).T @ M
+            SAB += Z.T @ Z
+        iu, ju = np.triu_indices(n_cols, k=1)
+        yield pd.DataFrame(
+            {
+                "i": iu.astype("int32"), "j": ju.astype("int32"), "n": N[iu, ju].astype("int64"),
+                "sa": SA[iu, ju], "sb": SA[ju, iu], "saa": SAA[iu, ju], "sbb": SAA[ju, iu], "sab": SAB[iu, ju],
+            }
+        )
+
+    return run
+
+
 def coin_return_correlation(spark: SparkSession, tables_dir: str, min_n: int = 24) -> DataFrame:
     """Pearson correlation of hourly USD returns for every pair of coins.
 
-    The coin list is small and does not grow with the data, so the returns
-    are pivoted to one column per coin and all pair statistics are computed
-    in a single aggregation pass over the hours.
+    Returns are pivoted to one row per hour and one column per coin (the
+    coin list is small and does not grow with the data).  Each task reduces
+    its hours to pairwise sums with numpy matrix products (a partial Gram
+    matrix); Spark then adds the partial sums per pair.  No per-hour pair
+    rows are produced.
     """
     rets = hourly_returns(spot_quotes(spark, tables_dir))
     coins = sorted(r[0] for r in rets.select("coin").distinct().collect())
+    schema = "coin_a string, coin_b string, n bigint, correlation double"
+    if len(coins) < 2:
+        return spark.createDataFrame([], schema)
     wide = rets.groupBy("hour").pivot("coin", coins).agg(F.first("ret"))
-    aggs = []
-    pairs = []
-    for i, a in enumerate(coins):
-        for b in coins[i + 1:]:
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            xa = F.when(both, F.col(f"`{a}`"))
-            xb = F.when(both, F.col(f"`{b}`"))
-            j = len(pairs)
-            pairs.append((a, b))
-            aggs += [
-                F.count_if(both).alias(f"n{j}"),
-                F.corr(xa, xb).alias(f"c{j}"),
-                F.var_pop(xa).alias(f"va{j}"),
-                F.var_pop(xb).alias(f"vb{j}"),
-            ]
-    if not pairs:
-        return spark.createDataFrame([], "coin_a string, coin_b string, n bigint, correlation double")
-    stats = wide.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("coin_a"),
-                F.lit(b).alias("coin_b"),
-                F.col(f"n{j}").alias("n"),
-                F.when((F.col(f"va{j}") > 0) & (F.col(f"vb{j}") > 0), F.col(f"c{j}")).alias("correlation"),
-            )
-            for j, (a, b) in enumerate(pairs)
-        ]
+    wide = wide.select(*[F.col(f"`{c}`").cast("double").alias(f"c{k}") for k, c in enumerate(coins)])
+    partial = wide.mapInPandas(_pair_sums(len(coins)), PAIR_STATS_SCHEMA)
+    st = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    name = F.array(*[F.lit(c) for c in coins])
+    n = F.col("n").cast("double")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    corr = F.when((va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    return st.filter(F.col("n") >= min_n).select(
+        F.element_at(name, F.col("i") + 1).alias("coin_a"),
+        F.element_at(name, F.col("j") + 1).alias("coin_b"),
+        F.col("n").cast("long").alias("n"),
+        corr.alias("correlation"),
     )
-    return stats.select(F.inline(rows)).filter(F.col("n") >= min_n)
