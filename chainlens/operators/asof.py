@@ -68,11 +68,15 @@ def asof_forward_within(
     joined = lt.join(rt, on=[*by, "_bk"], how="left")
     in_range = (F.col("_rt") >= F.col("_lt")) & (F.col("_rt") <= F.col("_lt") + F.lit(width))
     cand = joined.withColumn("_ro", F.when(in_range, F.col("_ro")))
-    best = cand.groupBy(*left_key).agg(F.min_by("_rp", "_ro").alias("_best"))
-    base = left
-    out = base.join(best, on=list(left_key), how="left")
-    return out.select(
-        *base.columns, *[F.col("_best").getField(c).alias(prefix + c) for c in right_values]
+    # Left columns other than the key are carried through the aggregation
+    # (they are the same on every candidate row of a left row).
+    others = [c for c in left.columns if c not in left_key]
+    best = cand.groupBy(*left_key).agg(
+        *[F.any_value(c).alias(c) for c in others],
+        F.min_by("_rp", "_ro").alias("_best"),
+    )
+    return best.select(
+        *left.columns, *[F.col("_best").getField(c).alias(prefix + c) for c in right_values]
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +45,18 @@ class MempoolCollection:
     transactions: DataFrame  # the latest valid nested transaction per txid
     rejected: DataFrame  # rejected list and detail responses with a reason
     missing: DataFrame  # listed txids without a valid detail
+    decoded: tuple[DataFrame, ...] = ()  # persisted decoded inputs, released by release()
+
+    def release(self) -> None:
+        for df in self.decoded:
+            df.unpersist()
 
 
 def collect_mempool(lists: DataFrame, details: DataFrame) -> MempoolCollection:
     """Join valid mempool listings to the latest valid detail of each txid."""
-    dl = B.decode_lists(lists)
-    dd = B.decode_details(details)
+    # Decoded once and reused by the four outputs (spilled to disk when large).
+    dl = B.decode_lists(lists).persist(StorageLevel.MEMORY_AND_DISK)
+    dd = B.decode_details(details).persist(StorageLevel.MEMORY_AND_DISK)
     entries = B.list_entries(dl)
     latest = latest_details(dd)
     tx = F.col("tx")
@@ -84,7 +91,7 @@ def collect_mempool(lists: DataFrame, details: DataFrame) -> MempoolCollection:
         .groupBy("txid")
         .agg(F.count(F.lit(1)).alias("n_listings"), F.min("fetched_at").alias("first_listed"))
     )
-    return MempoolCollection(rows, latest, rejected, missing)
+    return MempoolCollection(rows, latest, rejected, missing, (dl, dd))
 
 
 def write_collection(c: MempoolCollection, folder: str) -> None:
@@ -101,7 +108,10 @@ def btc_mempool_transactions(spark: SparkSession, tables_dir: str, folder: str |
     c = collect_mempool(
         load_table(spark, tables_dir, "btc_recent_responses"), load_table(spark, tables_dir, "btc_tx_responses")
     )
-    write_collection(c, out)
+    try:
+        write_collection(c, out)
+    finally:
+        c.release()
     return spark.read.parquet(f"{out}/rows")
 
 

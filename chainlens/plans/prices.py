@@ -39,6 +39,8 @@ def attach_baseline(
 ) -> DataFrame:
     """Forward as-of join: the first price in [t - offset, t - offset + tolerance].
 
+    `ticks` may hold copies of points (overlapping or repeated responses).
+
     t is the quote time floored to the second; the point time keeps its
     millisecond precision; both ends are inclusive.  Ties in point time go to
     the lowest response_id, then list position.  Adds `baseline` and
@@ -72,8 +74,10 @@ def history_ticks(spark: SparkSession, tables_dir: str, start=None, end=None) ->
 def quote_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every spot quote with the coin's first price from 24 to 23 hours earlier."""
     quotes = spot_quotes(spark, tables_dir).select("poll_id", "coin", "currency", "ts", "price")
-    ticks = history_ticks(spark, tables_dir)
-    return attach_baseline(quotes, ticks)
+    # Copies of a response repeat its points; the per-time reduction in
+    # attach_baseline removes them, so no separate de-duplication is needed.
+    points = P.history_points(load_table(spark, tables_dir, "history_responses"))
+    return attach_baseline(quotes, points)
 
 
 def change_columns(df: DataFrame, now: str = "price", base: str = "baseline") -> DataFrame:

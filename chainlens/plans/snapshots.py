@@ -45,7 +45,7 @@ def build_snapshots(
         "poll_id", "fetched_at", "coin", "currency",
         J.number(F.try_element_at(cm, F.lit(currency))).alias("price"),
     )
-    ticks = P.history_ticks(history_responses.filter(F.col("coin").isin(*coins) & (F.col("currency") == currency)))
+    ticks = P.history_points(history_responses.filter(F.col("coin").isin(*coins) & (F.col("currency") == currency)))
     based = attach_baseline(targets, ticks, key=("poll_id", "coin"), time_col="fetched_at")
     aggs = []
     for c in coins:

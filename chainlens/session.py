@@ -62,3 +62,18 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread rows that are costly to process over all cores when the scan is narrow.
+
+    A small landed table is often a single file and scans as one task, which
+    leaves a parse-heavy step (HTML pages, large JSON bodies) on one core.
+    When the input has fewer partitions than the cluster has cores it is
+    hash-partitioned (by `key`) over the cores; a large input already arrives
+    in many splits and is left as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..session import spread
 
 # Typed shape of a validated transaction detail.
 OUTPUT_DDL = (
@@ -101,7 +102,7 @@ def decode_details(responses: DataFrame) -> DataFrame:
     """Validate detail responses.  Adds `reason` (NULL when valid) and, for valid
     ones, `tx`: the typed transaction, with an absent witness as an empty list.
     """
-    r = responses.withColumn("_v", J.parse("body"))
+    r = spread(responses, "response_id").withColumn("_v", J.parse("body"))
     r = r.withColumn("reason", detail_reason(F.col("_v"), F.col("status_code")))
     tx = F.try_variant_get(F.col("_v"), "$", DETAIL_DDL)
     tx = tx.withField(

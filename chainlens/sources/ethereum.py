@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..session import spread
 from .html import parse_html
 
 RAW_FIELDS = (
@@ -91,7 +92,7 @@ def _raw_rows(batches):
 
 def raw_rows(pages: DataFrame) -> DataFrame:
     """Per table row after the header: the extracted cell strings, or a `problem`."""
-    return pages.select("page_id", "html").mapInArrow(_raw_rows, RAW_SCHEMA)
+    return spread(pages.select("page_id", "html"), "page_id").mapInArrow(_raw_rows, RAW_SCHEMA)
 
 
 def eth_transactions(pages: DataFrame) -> DataFrame:

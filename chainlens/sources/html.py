@@ -22,6 +22,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ..session import spread
+
 # Elements that cannot have content.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
@@ -155,4 +157,4 @@ def find_elements(pages: DataFrame, tag: str, attribute: str | None = None, valu
                 ),
             )
 
-    return pages.select(id_col, html_col).mapInArrow(run, FIND_ALL_SCHEMA)
+    return spread(pages.select(id_col, html_col), id_col).mapInArrow(run, FIND_ALL_SCHEMA)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json as J
+from ..session import spread
 
 
 def split_list(text: Column | str) -> Column:
@@ -78,7 +79,7 @@ def history_points(responses: DataFrame) -> DataFrame:
     A point is an element [ms, price] with integer ms and numeric price.
     Columns: response_id, seq, coin, currency, ts, price.
     """
-    ok = responses.filter(F.col("status_code") == 200)
+    ok = spread(responses.filter(F.col("status_code") == 200), "response_id")
     arr = J.as_array(J.field(J.parse("body"), "$.prices"))
     pts = ok.select("response_id", "coin", "currency", F.posexplode(arr).alias("seq", "_e"))
     ms = J.integer(J.field(F.col("_e"), "$[0]"))
