@@ -195,3 +195,57 @@ def sample_on_grid(
         F.timestamp_micros(F.lit(s_us) + F.col("_g") * F.lit(step)).alias(out_time),
         value_col,
     )
+
+
+def last_known(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    by: Sequence[str],
+    left_time: str,
+    right_time: str,
+    columns: Sequence[str],
+    right_order: Sequence[str] = (),
+    bucket_seconds: int = 86_400,
+) -> DataFrame:
+    """For each left row, every column's latest non-NULL right value at or before left_time.
+
+    Unlike `asof_backward`, each column is carried on its own, so right rows
+    that update only some columns (feed frames with different channels) are
+    merged in one pass.  Ties at the same time go to the greatest `right_order`.
+    """
+    bucket = bucket_seconds * MICROS
+    lcols = left.columns
+    ltype = left.select(F.struct(*[F.col(c) for c in lcols]).alias("l")).schema["l"].dataType
+    rtypes = {c: right.schema[c].dataType for c in columns}
+    L = left.select(
+        *by, micros(left_time).alias("_t"), F.lit(1).alias("_kind"),
+        F.struct(*[F.col(c) for c in lcols]).alias("_l"),
+        *[F.lit(None).cast(rtypes[c]).alias(c) for c in columns],
+        *[F.lit(None).cast(right.schema[o].dataType).alias(f"_o_{o}") for o in right_order],
+    )
+    R = right.select(
+        *by, micros(right_time).alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(ltype).alias("_l"),
+        *[F.col(c) for c in columns], *[F.col(o).alias(f"_o_{o}") for o in right_order],
+    )
+    U = L.unionByName(R).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
+    order = [F.col("_t"), F.col("_kind"), *[F.col(f"_o_{o}") for o in right_order]]
+    w = Window.partitionBy(*by, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = U.select(*by, "_b", "_kind", "_l", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in columns])
+    scanned = scanned.filter(F.col("_kind") == 1)
+    # Last non-NULL value of every column in each bucket, carried into later buckets.
+    ordering = F.struct(F.col("_t"), *[F.col(f"_o_{o}") for o in right_order])
+    rb = R.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket))).groupBy(*by, "_b").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), ordering)).alias(c) for c in columns]
+    )
+    lb = scanned.select(*by, "_b").distinct()
+    for c in columns:
+        lb = lb.withColumn(c, F.lit(None).cast(rtypes[c]))
+    keys = lb.unionByName(rb).groupBy(*by, "_b").agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+    wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = keys.select(*by, "_b", *[F.last(c, ignorenulls=True).over(wb).alias(f"_p_{c}") for c in columns])
+    out = scanned.join(carry, on=[*by, "_b"], how="left")
+    return out.select(
+        *[F.col("_l").getField(c).alias(c) for c in lcols],
+        *[F.coalesce(F.col(c), F.col(f"_p_{c}")).alias(c) for c in columns],
+    )

@@ -278,3 +278,13 @@ def btc_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp.join(sizes, on="component").select(
         F.col("node").alias("address"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def btc_tx_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine view: every rejected list or detail response with the reason it was rejected."""
+    lists = B.decode_lists(load_table(spark, tables_dir, "btc_recent_responses"))
+    details = B.decode_details(load_table(spark, tables_dir, "btc_tx_responses")).drop("tx")
+    cols = ["response_id", "fetched_at", "status_code", "reason"]
+    return lists.filter(F.col("reason").isNotNull()).select(F.lit("btc_recent_responses").alias("source"), *cols).unionByName(
+        details.filter(F.col("reason").isNotNull()).select(F.lit("btc_tx_responses").alias("source"), *cols)
+    )

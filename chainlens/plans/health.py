@@ -298,3 +298,13 @@ def health_report(
     )
     counters = cnt.select(ts.alias("ts"), F.lit(PRODUCER_JOB).alias("job"), "instance", F.inline(metrics))
     return counters.unionByName(dur.select("ts", "job", "instance", "metric", "value"))
+
+
+def delivery_counts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acknowledged and failed sends of every producer run."""
+    return delivery_counts(send_log(spark, tables_dir))
+
+
+def duration_summaries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and sum of every elapsed-time summary per producer run."""
+    return duration_summaries(load_table(spark, tables_dir, "op_timings").dropDuplicates())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ..functions import indicators as I
 from ..functions.timeutil import MICROS, floor_to, micros, seconds_between
 from ..operators.sequence import prior_running_max
-from ..session import load_table, run_folder
-from ..sources.topics import RECORD_ID, current_total, decode_snapshots
+from ..session import load_table, run_folder, table_path, use_utc
+from ..sources.topics import RECORD_ID, current_total, decode_snapshots, flatten_long, read_topic
 
 RECORD_ORDER = ("timestamp", "partition", "offset")
 
@@ -257,3 +257,29 @@ def total_report(
         F.lit("total_usd").alias("metric"),
         "total_usd",
     )
+
+
+def price_topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the landed price topic with Kafka's columns (payload and record time)."""
+    use_utc(spark)
+    return read_topic(spark, {"format": "parquet", "path": table_path(tables_dir, "price_messages")})
+
+
+def decode_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price-topic records decoded to 32-bit float snapshot columns; malformed ones as NULLs."""
+    return decode_snapshots(distinct_records(price_topic_scan(spark, tables_dir)))
+
+
+def flatten_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded snapshots in the long layout: one row per record and coin."""
+    return flatten_long(decode_prices(spark, tables_dir))
+
+
+def batch_total_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The total_usd metric of each one-minute micro-batch of a replay of the topic."""
+    return batch_totals(load_table(spark, tables_dir, "price_messages"))
+
+
+def latest_gauges_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six gauges after the last indicator message of the whole topic."""
+    return stream_gauges_batch(spark, tables_dir)

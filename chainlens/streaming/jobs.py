@@ -344,3 +344,19 @@ def target_down_alerts(spark: SparkSession, tables_dir: str, folder: str | None
                 [], "job string, instance string, down_from timestamp, down_to timestamp, n_samples bigint, recovered_at timestamp"
             )
         raise
+
+
+def decode_indicator_messages(messages: DataFrame) -> DataFrame:
+    """Indicator messages (JSON `value`) back to the six indicators as doubles."""
+    schema = "struct<" + ", ".join(f"{m}: double" for m in I.INDICATOR_FIELDS) + ">"
+    keep = [c for c in messages.columns if c not in I.INDICATOR_FIELDS and c != "value"]
+    v = messages.select(*keep, F.from_json(F.col("value").cast("string"), schema).alias("_m"))
+    return v.select(*keep, *[F.col("_m").getField(m).alias(m) for m in I.INDICATOR_FIELDS])
+
+
+def indicator_topic_scan(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the indicator job and read its messages back as the consumer decodes them."""
+    root = folder or run_folder(spark, "indicator_topic_scan")
+    stream_indicators(spark, tables_dir, folder=root)
+    msgs = spark.read.parquet(f"{root}/indicators").select("partition", "offset", "timestamp", "value")
+    return decode_indicator_messages(msgs)

@@ -72,3 +72,24 @@ def test_grid_sampling_matches_brute_force(spark):
                 want[(s, _ts(step))] = c[-1][1]
     got = {(k[0], k[1].astimezone(dt.timezone.utc)): v for k, v in got.items()}
     assert got == want
+
+
+def test_last_known_carries_each_column(spark):
+    rnd = random.Random(9)
+    right = []
+    for j in range(300):
+        t = rnd.randrange(0, 50_000)
+        right.append((j, t, float(j) if rnd.random() < 0.5 else None, float(-j) if rnd.random() < 0.3 else None))
+    left = [(i, rnd.randrange(0, 50_000)) for i in range(200)]
+    L = spark.createDataFrame([(i, _ts(t)) for i, t in left], "id long, t timestamp")
+    R = spark.createDataFrame([(j, _ts(t), a, b) for j, t, a, b in right], "rid long, rt timestamp, a double, b double")
+    from chainlens.operators.asof import last_known
+
+    got = {r["id"]: (r["a"], r["b"]) for r in last_known(
+        L, R, by=[], left_time="t", right_time="rt", columns=["a", "b"], right_order=["rid"], bucket_seconds=3600
+    ).collect()}
+    for i, t in left:
+        prior = sorted((rt, rid, a, b) for rid, rt, a, b in right if rt <= t)
+        want_a = next((a for *_, a, _ in reversed(prior) if a is not None), None)
+        want_b = next((b for *_, b in reversed(prior) if b is not None), None)
+        assert got[i] == (want_a, want_b)
