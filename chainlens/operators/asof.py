@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 
 from ..functions.timeutil import MICROS, micros
 
+# Time bucket for as-of joins without a key: every row of a bucket is scanned
+# in one task, so keep it short; gaps between buckets are bridged by the carry.
+KEYLESS_BUCKET_SECONDS = 600
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]

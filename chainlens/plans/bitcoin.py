@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.timeutil import seconds_between
-from ..operators.asof import asof_backward
+from ..operators.asof import KEYLESS_BUCKET_SECONDS, asof_backward
 from ..operators.components import connected_components
 from ..session import load_table, run_folder
 from ..sources import bitcoin as B
@@ -219,7 +219,7 @@ def btc_tx_value_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
         right_time="fetched_at",
         right_order=["poll_id"],
         right_values=["price"],
-        bucket_seconds=86_400,
+        bucket_seconds=KEYLESS_BUCKET_SECONDS,
     )
     j = entries.join(priced.select("response_id", "price"), on="response_id", how="left")
     return j.select(

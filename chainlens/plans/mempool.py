@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.timeutil import floor_to
-from ..operators.asof import asof_backward
+from ..operators.asof import KEYLESS_BUCKET_SECONDS, asof_backward
 from ..session import load_table
 from ..sources import mempool as M
 from .bitcoin import spot_bitcoin_usd
@@ -135,7 +135,7 @@ def conversion_price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         right_time="fetched_at",
         right_order=["poll_id"],
         right_values=["price"],
-        bucket_seconds=86_400,
+        bucket_seconds=KEYLESS_BUCKET_SECONDS,
     )
     return j.select(
         "frame_id",

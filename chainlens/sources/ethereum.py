@@ -15,7 +15,10 @@ page.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,3 +139,8 @@ def eth_transactions(pages: DataFrame) -> DataFrame:
         keep(T.recipient_label(F.col("to_label"))).alias("to_name"),
         "error",
     )
+
+
+# Functions of this module run in Python workers; ship them by value so the
+# executors do not need this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from ..session import spread
@@ -158,3 +161,8 @@ def find_elements(pages: DataFrame, tag: str, attribute: str | None = None, valu
             )
 
     return spread(pages.select(id_col, html_col), id_col).mapInArrow(run, FIND_ALL_SCHEMA)
+
+
+# Functions of this module run in Python workers; ship them by value so the
+# executors do not need this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

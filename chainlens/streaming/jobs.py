@@ -146,7 +146,7 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
     """Run the indicator job, then the gauge job over its indicator messages; return the gauges."""
     root = folder or run_folder(spark, "stream_gauges")
     stream_indicators(spark, tables_dir, folder=f"{root}/indicator_job")
-    ind = folder_stream(spark, f"{root}/indicator_job/indicators", spark.read.parquet(f"{root}/indicator_job/indicators").schema)
+    ind = folder_stream(spark, f"{root}/indicator_job/indicators", INDICATOR_SCHEMA)
     q = start_gauge_job(ind, f"{root}/gauges", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/gauges")
