@@ -16,21 +16,23 @@ from ..session import load_table, run_folder
 from ..sources import bitcoin as B
 
 
-def latest_details(decoded: DataFrame) -> DataFrame:
+def latest_details(validated: DataFrame) -> DataFrame:
     """The latest valid detail of every txid (the body's txid), by fetched_at then response_id.
 
-    `max_by` is combined map-side, so a txid fetched many times never
-    gathers its copies in one task.
+    Takes responses with `reason` and `body_txid` (see `validate_details`).
+    The pick carries the raw body through a map-side-combined `max_by`, so a
+    txid fetched many times never gathers its copies in one task, and only
+    the winners are cast to the typed nested transaction.
     """
-    ok = decoded.filter(F.col("reason").isNull())
-    best = ok.groupBy(F.col("tx.txid").alias("txid")).agg(
-        F.max_by(F.struct("response_id", "fetched_at", "tx"), F.struct("fetched_at", "response_id")).alias("_d")
+    ok = validated.filter(F.col("reason").isNull())
+    best = ok.groupBy(F.col("body_txid").alias("txid")).agg(
+        F.max_by(F.struct("response_id", "fetched_at", "body"), F.struct("fetched_at", "response_id")).alias("_d")
     )
-    return best.select("txid", "_d.response_id", "_d.fetched_at", "_d.tx")
+    return best.select("txid", "_d.response_id", "_d.fetched_at", B.typed_detail(J.parse(F.col("_d.body"))).alias("tx"))
 
 
 def details_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.decode_details(load_table(spark, tables_dir, "btc_tx_responses"))
+    return B.validate_details(load_table(spark, tables_dir, "btc_tx_responses"))
 
 
 def lists_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def collect_mempool(lists: DataFrame, details: DataFrame) -> MempoolCollection:
     """Join valid mempool listings to the latest valid detail of each txid."""
     # Decoded once and reused by the four outputs (spilled to disk when large).
     dl = B.decode_lists(lists).persist(StorageLevel.MEMORY_AND_DISK)
-    dd = B.decode_details(details).persist(StorageLevel.MEMORY_AND_DISK)
+    dd = B.validate_details(details).persist(StorageLevel.MEMORY_AND_DISK)
     entries = B.list_entries(dl)
     latest = latest_details(dd)
     tx = F.col("tx")
@@ -181,7 +183,7 @@ def btc_confirmation_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from a transaction's first mempool listing to its block time."""
     entries = B.list_entries(lists_table(spark, tables_dir))
     first = entries.groupBy("txid").agg(F.min("fetched_at").alias("first_listed"))
-    d = details_table(spark, tables_dir).filter(
+    d = B.decode_details(load_table(spark, tables_dir, "btc_tx_responses")).filter(
         F.col("reason").isNull() & F.col("tx.status.confirmed") & F.col("tx.status.block_time").isNotNull()
     )
     conf = d.groupBy(F.col("tx.txid").alias("txid")).agg(
@@ -283,7 +285,7 @@ def btc_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def btc_tx_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine view: every rejected list or detail response with the reason it was rejected."""
     lists = B.decode_lists(load_table(spark, tables_dir, "btc_recent_responses"))
-    details = B.decode_details(load_table(spark, tables_dir, "btc_tx_responses")).drop("tx")
+    details = B.validate_details(load_table(spark, tables_dir, "btc_tx_responses"))
     cols = ["response_id", "fetched_at", "status_code", "reason"]
     return lists.filter(F.col("reason").isNotNull()).select(F.lit("btc_recent_responses").alias("source"), *cols).unionByName(
         details.filter(F.col("reason").isNotNull()).select(F.lit("btc_tx_responses").alias("source"), *cols)

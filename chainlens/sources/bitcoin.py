@@ -98,18 +98,32 @@ def detail_reason(v: Column, status_code: Column) -> Column:
     )
 
 
+def typed_detail(v: Column) -> Column:
+    """The typed transaction of a validated detail (VARIANT), absent witness as an empty list."""
+    tx = F.try_variant_get(v, "$", DETAIL_DDL)
+    return tx.withField(
+        "vin",
+        F.transform(
+            tx.getField("vin"),
+            lambda i: i.withField("witness", F.coalesce(i.getField("witness"), F.array().cast("array<string>"))),
+        ),
+    )
+
+
+def validate_details(responses: DataFrame) -> DataFrame:
+    """Add `reason` (NULL when valid) and `body_txid` (the body's txid) to detail responses."""
+    r = spread(responses, "response_id").withColumn("_v", J.parse("body"))
+    r = r.withColumn("reason", detail_reason(F.col("_v"), F.col("status_code")))
+    return r.withColumn("body_txid", J.string(J.field(F.col("_v"), "$.txid"))).drop("_v")
+
+
 def decode_details(responses: DataFrame) -> DataFrame:
     """Validate detail responses.  Adds `reason` (NULL when valid) and, for valid
     ones, `tx`: the typed transaction, with an absent witness as an empty list.
     """
     r = spread(responses, "response_id").withColumn("_v", J.parse("body"))
     r = r.withColumn("reason", detail_reason(F.col("_v"), F.col("status_code")))
-    tx = F.try_variant_get(F.col("_v"), "$", DETAIL_DDL)
-    tx = tx.withField(
-        "vin",
-        F.transform(tx.getField("vin"), lambda i: i.withField("witness", F.coalesce(i.getField("witness"), F.array().cast("array<string>")))),
-    )
-    return r.withColumn("tx", F.when(F.col("reason").isNull(), tx)).drop("_v")
+    return r.withColumn("tx", F.when(F.col("reason").isNull(), typed_detail(F.col("_v")))).drop("_v")
 
 
 def list_reason(v: Column, status_code: Column) -> Column:
