@@ -62,6 +62,20 @@ def _start(df: DataFrame, checkpoint: str, fn: Callable, mode: str = "append", t
     return w.start()
 
 
+def dedupe(stream: DataFrame, keys: list[str], event_time: str | None = None, within: str | None = None) -> DataFrame:
+    """Drop repeated records of a stream.
+
+    By default the state store remembers every key seen, which is exact
+    however late a copy arrives but grows with the number of distinct keys.
+    With `within` (a delay such as "2 hours") and the record's `event_time`,
+    keys are forgotten once the watermark passes them, which bounds the state
+    for a long-running job; copies arriving later than that are not caught.
+    """
+    if within and event_time:
+        return stream.withWatermark(event_time, within).dropDuplicatesWithinWatermark(keys)
+    return stream.dropDuplicates(keys)
+
+
 def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -72,7 +86,7 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 # Price topic to indicator messages and the per-batch total.
 def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """Price-topic records to indicator messages, plus `total_usd` per micro-batch.
 
     A record (topic, partition, offset) counts once across batches.  Each
@@ -80,7 +94,7 @@ def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path:
     `value`, NULL fields left out) and one `total_usd` row: the sum of the
     two current prices of all its records, NULL as 0, 0 for an empty batch.
     """
-    deduped = records.dropDuplicates(list(RECORD_ID))
+    deduped = dedupe(records, list(RECORD_ID), "timestamp", dedupe_within)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -154,13 +168,13 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
 # Spot polls to snapshot messages.
 def start_snapshot_job(spot: DataFrame, history: DataFrame, messages_path: str, snapshots_path: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     """Each new poll becomes one snapshot message on the price topic (folder).
 
     Polls are de-duplicated across batches; each batch joins its polls with
     the history table for the 24-hour baselines.
     """
-    polls = spot.dropDuplicates(["poll_id"])
+    polls = dedupe(spot, ["poll_id"], "fetched_at", dedupe_within)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         snaps = build_snapshots(batch, history).persist()
