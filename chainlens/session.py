@@ -73,6 +73,8 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     hash-partitioned (by `key`) over the cores; a large input already arrives
     in many splits and is left as it is, without a shuffle.
     """
+    if df.isStreaming:
+        return df  # micro-batches are sized by the source
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -374,3 +374,26 @@ def indicator_topic_scan(spark: SparkSession, tables_dir: str, folder: str | Non
     stream_indicators(spark, tables_dir, folder=root)
     msgs = spark.read.parquet(f"{root}/indicators").select("partition", "offset", "timestamp", "value")
     return decode_indicator_messages(msgs)
+
+
+# Explorer pages to typed transactions.
+def start_page_job(pages: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Parse newly landed explorer pages; valid rows and error rows go to separate tables.
+
+    Each micro-batch overwrites its own partition in both tables, so a
+    replayed batch replaces its rows.
+    """
+    from ..sources.ethereum import eth_transactions
+
+    rows = eth_transactions(pages)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _overwrite(batch.filter(F.col("error").isNull()), _batch_path(valid_path, batch_id))
+            _overwrite(batch.filter(F.col("error").isNotNull()), _batch_path(quarantine_path, batch_id))
+        finally:
+            batch.unpersist()
+
+    return _start(rows, checkpoint, run, trigger=trigger)

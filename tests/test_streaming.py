@@ -91,3 +91,19 @@ def test_feed_frames_stream_equals_batch(spark, scratch):
     got = spark.read.parquet(os.path.join(scratch, "frames")).drop("day").toPandas()
     want = mempool.mempool_feed_frames(spark, src).toPandas()
     assert_same_rows(got, want, ["frame_id", "key"])
+
+
+def test_page_stream_splits_valid_and_error_rows(spark, scratch):
+    src = data_dir("sf0.01")
+    tables = os.path.join(scratch, "tables")
+    land_in_pieces(src, tables, "eth_tx_pages", 3, 3)
+    q = jobs.start_page_job(jobs.landed_stream(spark, tables, "eth_tx_pages", 1), os.path.join(scratch, "valid"),
+                            os.path.join(scratch, "quarantine"), os.path.join(scratch, "ck"))
+    q.awaitTermination()
+    valid = spark.read.parquet(os.path.join(scratch, "valid")).drop("batch_id").toPandas()
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine")).drop("batch_id").toPandas()
+    from chainlens.plans import ethereum
+
+    want = ethereum.eth_page_transactions(spark, src).toPandas()
+    assert len(valid) == want.error.isna().sum() and len(bad) == want.error.notna().sum()
+    assert_same_rows(valid, want[want.error.isna()], ["page_id", "pos"])
