@@ -129,4 +129,4 @@ def eth_implied_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).filter(F.col("p").isNotNull())
     sp = spot.groupBy(F.date_trunc("hour", "fetched_at").alias("hour")).agg(F.avg("p").alias("spot_price"))
     j = per.join(sp, on="hour", how="left")
-    return j.select("hour", "n", "implied_price", "spot_price", (F.col("implied_price") / F.col("spot_price") - 1).alias("gap"))
+    return j.select("hour", "n", "implied_price", "spot_price", (F.try_divide(F.col("implied_price"), F.col("spot_price")) - 1).alias("gap"))

@@ -278,10 +278,10 @@ def coin_return_correlation(spark: SparkSession, tables_dir: str, min_n: int = 2
     st = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     name = F.array(*[F.lit(c) for c in coins])
     n = F.col("n").cast("double")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    corr = F.when((va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    cov = F.col("sab") - F.try_divide(F.col("sa") * F.col("sb"), n)
+    va = F.col("saa") - F.try_divide(F.col("sa") * F.col("sa"), n)
+    vb = F.col("sbb") - F.try_divide(F.col("sb") * F.col("sb"), n)
+    corr = F.when((va > 0) & (vb > 0), F.try_divide(cov, F.sqrt(va * vb)))
     return st.filter(F.col("n") >= min_n).select(
         F.element_at(name, F.col("i") + 1).alias("coin_a"),
         F.element_at(name, F.col("j") + 1).alias("coin_b"),

@@ -107,3 +107,14 @@ def test_page_stream_splits_valid_and_error_rows(spark, scratch):
     want = ethereum.eth_page_transactions(spark, src).toPandas()
     assert len(valid) == want.error.isna().sum() and len(bad) == want.error.notna().sum()
     assert_same_rows(valid, want[want.error.isna()], ["page_id", "pos"])
+
+
+def test_backfill_rerun_replaces_days(spark, scratch):
+    from chainlens.plans import topic as T
+
+    d = data_dir("sf0.001")
+    out = os.path.join(scratch, "backfill")
+    first = T.indicator_backfill(spark, d, output=out).toPandas()
+    again = T.indicator_backfill(spark, d, output=out).toPandas()
+    assert len(first) == len(again) == T.stream_indicators_batch(spark, d).count()
+    assert not again.duplicated(["partition", "offset"]).any()
