@@ -270,11 +270,12 @@ def btc_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     (a star, not all pairs); the clusters are the connected components.
     """
     d = latest_details(details_table(spark, tables_dir))
-    ins = d.select("txid", F.explode("tx.vin").alias("i")).select(
-        "txid", F.col("i.prevout.scriptpubkey_address").alias("address")
-    ).filter(F.col("address").isNotNull())
-    hub = ins.groupBy("txid").agg(F.min("address").alias("hub"))
-    edges = ins.join(hub, on="txid").select(F.col("address").alias("src"), F.col("hub").alias("dst")).distinct()
+    # A transaction's inputs are one array in its row, so its distinct input
+    # addresses and their least one (the hub) need no shuffle.
+    addrs = F.array_distinct(F.filter(F.transform("tx.vin", lambda i: i.getField("prevout").getField("scriptpubkey_address")),
+                                      lambda a: a.isNotNull()))
+    per_tx = d.select(addrs.alias("a")).filter(F.size("a") > 0)
+    edges = per_tx.select(F.explode("a").alias("src"), F.array_min("a").alias("dst"))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, on="component").select(
