@@ -77,10 +77,14 @@ def _row_strings(row) -> dict:
     return r
 
 
+# Output rows per Arrow batch returned to Spark.
+OUTPUT_BATCH_ROWS = 8192
+
+
 def _raw_rows(batches):
     schema = pa.schema([("page_id", pa.int64()), ("pos", pa.int32())] + [(f, pa.string()) for f in RAW_FIELDS])
+    out = {k: [] for k in schema.names}
     for b in batches:
-        out = {k: [] for k in schema.names}
         for pid, doc in zip(b.column("page_id").to_pylist(), b.column("html").to_pylist()):
             rows = parse_html(doc).find_all("tr")
             for pos, row in enumerate(rows):
@@ -90,6 +94,10 @@ def _raw_rows(batches):
                 out["pos"].append(pos)
                 for k, v in _row_strings(row).items():
                     out[k].append(v)
+            if len(out["page_id"]) >= OUTPUT_BATCH_ROWS:
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
+                out = {k: [] for k in schema.names}
+    if out["page_id"]:
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
