@@ -202,9 +202,9 @@ def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 # Producer health counters.
-def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
+def health_stream(sends: DataFrame, timings: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Long streaming aggregate (instance, run_id, metric, value) of counters and summaries."""
-    s = sends.dropDuplicates(["run_id", "seq"]).select(
+    s = dedupe(sends, ["run_id", "seq"], "ts", dedupe_within).select(
         "instance",
         "run_id",
         F.inline(
@@ -214,7 +214,7 @@ def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
             )
         ),
     )
-    t = timings.dropDuplicates().select(
+    t = dedupe(timings, timings.columns, "ts", dedupe_within).select(
         "instance",
         "run_id",
         F.inline(
@@ -228,11 +228,11 @@ def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
 
 
 def start_health_job(sends: DataFrame, timings: DataFrame, metrics_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, metrics_path)
 
-    return _start(health_stream(sends, timings), checkpoint, run, mode="complete", trigger=trigger)
+    return _start(health_stream(sends, timings, dedupe_within), checkpoint, run, mode="complete", trigger=trigger)
 
 
 def stream_delivery_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -269,8 +269,14 @@ def stream_latest_quotes(spark: SparkSession, tables_dir: str, folder: str | Non
 
 
 # Mempool feed.
-def start_channel_count_job(frames: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    counts = MP.channel_counts(M.parse_frames(frames))
+def _frames(frames: DataFrame, dedupe_within: str | None) -> DataFrame:
+    """Parsed frames of a stream, each frame_id once."""
+    return M.parse_frames(dedupe(frames, ["frame_id"], "received_at", dedupe_within), dedupe=False)
+
+
+def start_channel_count_job(frames: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                            dedupe_within: str | None = None) -> StreamingQuery:
+    counts = MP.channel_counts(_frames(frames, dedupe_within))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
@@ -286,9 +292,9 @@ def mempool_channel_counts(spark: SparkSession, tables_dir: str, folder: str | N
 
 
 def start_fee_window_job(frames: DataFrame, table: str, checkpoint: str, minutes: int = 10,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Fee statistics per tumbling window; no watermark, so late frames still count."""
-    stats = MP.fee_window_stats(MP.fee_frames(M.parse_frames(frames)), minutes)
+                         trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+    """Fee statistics per tumbling window; no watermark on the windows, so late frames still count."""
+    stats = MP.fee_window_stats(MP.fee_frames(_frames(frames, dedupe_within)), minutes)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
@@ -303,12 +309,13 @@ def mempool_fee_windows(spark: SparkSession, tables_dir: str, folder: str | None
     return spark.read.parquet(f"{root}/windows")
 
 
-def start_frame_job(frames: DataFrame, table: str, checkpoint: str, keys=None, trigger: dict | None = None) -> StreamingQuery:
+def start_frame_job(frames: DataFrame, table: str, checkpoint: str, keys=None, trigger: dict | None = None,
+                    dedupe_within: str | None = None) -> StreamingQuery:
     """Append one row per top-level key of each new object frame to a day-partitioned table.
 
     The file sink's commit log makes the append exactly-once across restarts.
     """
-    rows = M.frame_keys(M.parse_frames(frames), keys).withColumn("day", F.to_date("received_at"))
+    rows = M.frame_keys(_frames(frames, dedupe_within), keys).withColumn("day", F.to_date("received_at"))
     w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("day")
     return w.trigger(**(trigger or {"availableNow": True})).start(table)
 
