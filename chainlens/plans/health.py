@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import MICROS, floor_to, micros, seconds_between
-from ..operators.asof import sample_on_grid
-from ..operators.asof import asof_backward
+from ..operators.asof import asof_backward, sample_on_grid
 from ..operators.sequence import previous_value
 from ..session import load_table
 
