@@ -54,34 +54,34 @@ def asof_forward_within(
     [left_time, left_time + tolerance], matching on `by`.
 
     Times are integers in a common unit (for example epoch milliseconds) and
-    `tolerance` is in that unit.  `left_key` must identify left rows.  Left rows
-    without a match get NULL right values.
+    `tolerance` is in that unit.  Left rows must be distinct (`left_key`
+    identifies them).  With several `right_order` columns ties are broken in
+    that order; with one, it must be unique among the right rows of a key.
+    Left rows without a match get NULL right values.
     """
     width = max(int(tolerance), 1)
     lt = left.withColumn("_lt", left_time).withColumn("_bk", F.floor(F.col("_lt") / F.lit(width)))
-    order = F.struct(*_cols(right_order))
-    payload = F.struct(*[F.col(c).alias(c) for c in right_values])
-    rt = right.select(
-        *by,
-        right_time.alias("_rt"),
-        order.alias("_ro"),
-        payload.alias("_rp"),
-    ).withColumn("_rb", F.floor(F.col("_rt") / F.lit(width)))
+    single = len(right_order) == 1
+    order = _cols(right_order)[0] if single else F.struct(*_cols(right_order))
+    payload = [F.col(c).alias(f"_r_{c}") for c in right_values]
+    rt = right.select(*by, right_time.alias("_rt"), order.alias("_ro"), *payload).withColumn(
+        "_rb", F.floor(F.col("_rt") / F.lit(width))
+    )
     # A right row can serve left rows of its own bucket and of the bucket before.
     rt = rt.withColumn("_bk", F.explode(F.array(F.col("_rb"), F.col("_rb") - 1))).drop("_rb")
     joined = lt.join(rt, on=[*by, "_bk"], how="left")
     in_range = (F.col("_rt") >= F.col("_lt")) & (F.col("_rt") <= F.col("_lt") + F.lit(width))
     cand = joined.withColumn("_ro", F.when(in_range, F.col("_ro")))
-    # Left columns other than the key are carried through the aggregation
-    # (they are the same on every candidate row of a left row).
-    others = [c for c in left.columns if c not in left_key]
-    best = cand.groupBy(*left_key).agg(
-        *[F.any_value(c).alias(c) for c in others],
-        F.min_by("_rp", "_ro").alias("_best"),
-    )
-    return best.select(
-        *left.columns, *[F.col("_best").getField(c).alias(prefix + c) for c in right_values]
+    # Grouping by the left row itself keeps its columns without a join back.
+    # With a single numeric order column the picks are plain min_by aggregates
+    # with fixed-width buffers, which Spark runs as a hash aggregate.
+    if single:
+        picks = [F.min_by(f"_r_{c}", "_ro").alias(prefix + c) for c in right_values]
+        return cand.groupBy(*left.columns).agg(*picks)
+    best = cand.groupBy(*left.columns).agg(
+        F.min_by(F.struct(*[F.col(f"_r_{c}").alias(c) for c in right_values]), "_ro").alias("_best")
     )
+    return best.select(*left.columns, *[F.col("_best").getField(c).alias(prefix + c) for c in right_values])
 
 
 def asof_backward(

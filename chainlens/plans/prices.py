@@ -20,12 +20,13 @@ HOUR_S = 3_600
 
 
 def distinct_points(ticks: DataFrame) -> DataFrame:
-    """One point per (coin, currency, ts): the copy of lowest (response_id, seq).
+    """One point per (coin, currency, ts): the price of the copy with the lowest response_id.
 
-    Overlapping responses repeat points; reducing them first bounds the
-    number of points per coin and hour by the source's time resolution.
+    Overlapping responses repeat points (with the same price); reducing them
+    first bounds the number of points per coin and hour by the source's time
+    resolution.  The reduction is a hash aggregate with map-side combining.
     """
-    return latest_by(ticks, ["coin", "currency", "ts"], ["response_id", "seq"], earliest=True)
+    return ticks.groupBy("coin", "currency", "ts").agg(F.min_by("price", "response_id").alias("price"))
 
 
 def attach_baseline(
@@ -40,25 +41,24 @@ def attach_baseline(
     """Forward as-of join: the first price in [t - offset, t - offset + tolerance].
 
     `ticks` may hold copies of points (overlapping or repeated responses).
-
     t is the quote time floored to the second; the point time keeps its
-    millisecond precision; both ends are inclusive.  Ties in point time go to
-    the lowest response_id, then list position.  Adds `baseline` and
+    millisecond precision; both ends are inclusive.  Adds `baseline` and
     `baseline_ts` (NULL when no point qualifies).
     """
     pts = distinct_points(ticks).withColumn("_ms", F.unix_millis("ts"))
     left_ms = (F.unix_seconds(F.col(time_col)) - F.lit(offset_s)) * F.lit(1000)
-    return asof_forward_within(
+    out = asof_forward_within(
         quotes,
-        pts.withColumnRenamed("price", "baseline").withColumnRenamed("ts", "baseline_ts"),
+        pts.withColumnRenamed("price", "baseline"),
         left_key=list(key),
         by=["coin", "currency"],
         left_time=left_ms,
         right_time=F.col("_ms"),
         tolerance=tolerance_s * 1000,
-        right_order=["_ms", "response_id", "seq"],
-        right_values=["baseline", "baseline_ts"],
+        right_order=["_ms"],
+        right_values=["baseline", "_ms"],
     )
+    return out.withColumn("baseline_ts", F.timestamp_millis("_ms")).drop("_ms")
 
 
 def spot_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
