@@ -34,3 +34,25 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<instance:string,run_id:bigint,ts:timestamp,seq:bigint,outcome:string>" in text
     text = physical(prices.daily_quote_summary(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(status_code), EqualTo(status_code,200)]" in text
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+@pytest.mark.parametrize("plan", PLANS, ids=[p.__name__ for p in PLANS])
+def test_no_python_outside_page_parsing(spark, plan):
+    text = physical(plan(spark, data_dir("sf0.001")))
+    python = [n for n in PYTHON_NODES if n in text]
+    if plan.__module__.endswith("ethereum"):
+        assert python == ["MapInArrow"]
+    else:
+        assert python == []
+
+
+def test_spread_adds_no_shuffle_to_wide_inputs(spark):
+    from chainlens.session import spread
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
