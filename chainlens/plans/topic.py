@@ -134,9 +134,14 @@ def classify_records(records: DataFrame, coins=("bitcoin", "ethereum"), currency
     return r.withColumn("class", cls).drop("_top", "_objs", "_nums")
 
 
-def price_message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily count of price-topic records per parse outcome."""
+def price_message_quality(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Daily count of price-topic records per parse outcome.
+
+    Malformed records are written, with their class, to `quarantine`
+    (a fresh folder under the shared root by default).
+    """
     c = classify_records(distinct_records(load_table(spark, tables_dir, "price_messages")))
+    write_quarantine(c, quarantine or run_folder(spark, "price_quarantine"))
     return c.groupBy(F.to_date("timestamp").alias("day"), "class").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -96,3 +96,18 @@ def test_quality_classes(spark):
             both % "0", both % "NaN", both % "5"]
     got = [r["class"] for r in classify_records(records(spark, msgs)).orderBy("offset").collect()]
     assert got == ["malformed", "empty", "missing_coin", "missing_field", "zero_baseline", "complete", "complete"]
+
+
+def test_quality_report_quarantines_malformed(spark, scratch):
+    import os
+
+    from chainlens.plans.topic import price_message_quality
+
+    from .conftest import data_dir
+
+    q = os.path.join(scratch, "quarantine")
+    report = {r["class"]: r["n"] for r in price_message_quality(spark, data_dir("odd"), quarantine=q)
+              .groupBy("class").agg(F.sum("n").alias("n")).collect()}
+    kept = spark.read.parquet(q)
+    assert kept.count() == report.get("malformed", 0) > 0
+    assert {r["class"] for r in kept.select("class").distinct().collect()} == {"malformed"}
