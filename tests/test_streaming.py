@@ -118,3 +118,21 @@ def test_backfill_rerun_replaces_days(spark, scratch):
     again = T.indicator_backfill(spark, d, output=out).toPandas()
     assert len(first) == len(again) == T.stream_indicators_batch(spark, d).count()
     assert not again.duplicated(["partition", "offset"]).any()
+
+
+def test_health_and_latest_quote_streams_restart(spark, scratch):
+    from chainlens.plans import health_sql, prices_sql
+
+    from .compare import duck
+
+    src = data_dir("sf0.01")
+    tables = os.path.join(scratch, "tables")
+    health_out, quotes_out = os.path.join(scratch, "health"), os.path.join(scratch, "quotes")
+    for upto in (2, 4):
+        for name in ("send_log", "op_timings", "spot_responses"):
+            land_in_pieces(src, tables, name, 4, upto)
+        health = jobs.stream_delivery_counts(spark, tables, folder=health_out)
+        quotes = jobs.stream_latest_quotes(spark, tables, folder=quotes_out)
+    assert_same_rows(health.toPandas(), duck(src).execute(health_sql.STREAM_DELIVERY_COUNTS_SQL).df(),
+                     ["instance", "run_id", "metric"])
+    assert_same_rows(quotes.toPandas(), duck(src).execute(prices_sql.STREAM_LATEST_QUOTES_SQL).df(), ["coin", "currency"])
