@@ -132,3 +132,16 @@ SELECT instance, run_id, metric || '_count', CAST(count(*) AS DOUBLE) FROM t GRO
 UNION ALL
 SELECT instance, run_id, metric || '_sum', sum(seconds) FROM t GROUP BY ALL
 """
+
+# Acknowledged and failed sends of every run.
+DELIVERY_COUNTS_SQL = "WITH " + _SENDS + r"""
+SELECT instance, run_id, count(*) FILTER (WHERE outcome = 'ok') AS messages_sent_total,
+       count(*) FILTER (WHERE outcome = 'async_error') AS errors_sending_total
+FROM s GROUP BY ALL
+"""
+
+# Count and sum of every elapsed-time summary per run.
+DURATION_SUMMARIES_SQL = r"""
+SELECT instance, run_id, metric, count(*) AS count, sum(seconds) AS sum
+FROM (SELECT DISTINCT * FROM op_timings) GROUP BY ALL
+"""

@@ -130,3 +130,35 @@ SELECT "partition", "offset", ts AS "timestamp", prior_max,
        (epoch_us(prior_max) - epoch_us(ts)) / 1e6 AS lateness_seconds
 FROM m WHERE ts < prior_max
 """
+
+# Distinct records with the four prices read as 32-bit floats (NULL unless a JSON number).
+_PRICES = r"""
+d AS (
+  SELECT topic, "partition", "offset", any_value("timestamp") AS ts, any_value("timestampType") AS tt, any_value(value) AS value
+  FROM price_messages GROUP BY topic, "partition", "offset"
+),
+s AS (SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS j FROM d),
+o AS (SELECT *, CASE WHEN j IS NOT NULL THEN json_type(j) END = 'OBJECT' AS is_obj FROM s),
+p AS (
+  SELECT topic, "partition", "offset", ts, tt,
+    CASE WHEN is_obj AND json_type(j, '$.bitcoin.usd') IN ('UBIGINT','BIGINT','DOUBLE') THEN CAST(json_extract(j, '$.bitcoin.usd') AS FLOAT) END AS bu,
+    CASE WHEN is_obj AND json_type(j, '$.bitcoin.usd_yesterday') IN ('UBIGINT','BIGINT','DOUBLE') THEN CAST(json_extract(j, '$.bitcoin.usd_yesterday') AS FLOAT) END AS bb,
+    CASE WHEN is_obj AND json_type(j, '$.ethereum.usd') IN ('UBIGINT','BIGINT','DOUBLE') THEN CAST(json_extract(j, '$.ethereum.usd') AS FLOAT) END AS eu,
+    CASE WHEN is_obj AND json_type(j, '$.ethereum.usd_yesterday') IN ('UBIGINT','BIGINT','DOUBLE') THEN CAST(json_extract(j, '$.ethereum.usd_yesterday') AS FLOAT) END AS eb
+  FROM o
+)
+"""
+
+# Every distinct record with its four prices.
+DECODE_PRICES_SQL = "WITH " + _PRICES + r"""
+SELECT topic, "partition", "offset", ts AS "timestamp", tt AS "timestampType",
+       bu AS bitcoin_usd, bb AS bitcoin_usd_yesterday, eu AS ethereum_usd, eb AS ethereum_usd_yesterday
+FROM p
+"""
+
+# The same prices, one row per record and coin.
+FLATTEN_PRICES_SQL = "WITH " + _PRICES + r"""
+SELECT topic, "partition", "offset", ts AS "timestamp", tt AS "timestampType", 'bitcoin' AS coin, bu AS price, bb AS price_yesterday FROM p
+UNION ALL
+SELECT topic, "partition", "offset", ts, tt, 'ethereum', eu, eb FROM p
+"""

@@ -33,6 +33,11 @@ CASES = [
     (topic.market_report, topic_sql.MARKET_REPORT_SQL, ["ts"]),
     (topic.price_message_quality, topic_sql.PRICE_MESSAGE_QUALITY_SQL, ["day", "class"]),
     (topic.late_price_messages, topic_sql.LATE_PRICE_MESSAGES_SQL, ["partition", "offset"]),
+    (topic.decode_prices, topic_sql.DECODE_PRICES_SQL, ["topic", "partition", "offset"]),
+    (topic.flatten_prices, topic_sql.FLATTEN_PRICES_SQL, ["topic", "partition", "offset", "coin"]),
+    (topic.latest_gauges_table, topic_sql.STREAM_GAUGES_SQL, ["metric"]),
+    (health.delivery_counts_table, health_sql.DELIVERY_COUNTS_SQL, ["instance", "run_id"]),
+    (health.duration_summaries_table, health_sql.DURATION_SUMMARIES_SQL, ["instance", "run_id", "metric"]),
     (bitcoin.btc_mempool_transactions, bitcoin_sql.BTC_MEMPOOL_TRANSACTIONS_SQL, ["response_id", "pos"]),
     (bitcoin.btc_tx_inputs, bitcoin_sql.BTC_TX_INPUTS_SQL, ["txid", "pos"]),
     (bitcoin.btc_tx_outputs, bitcoin_sql.BTC_TX_OUTPUTS_SQL, ["txid", "pos"]),
