@@ -169,3 +169,68 @@ SELECT e.response_id, e.pos, e.txid, pr.price, e.value / 1e8 * pr.price AS value
        CASE WHEN e.vsize <> 0 THEN CAST(e.fee AS DOUBLE) / e.vsize END AS fee_rate
 FROM entries e LEFT JOIN pr ON pr.response_id = e.response_id AND pr.rn = 1
 """
+
+
+# Rejected list and detail responses with the first failing check.
+BTC_TX_VALIDATION_SQL = r"""
+WITH l AS (
+  SELECT response_id, fetched_at, status_code,
+    CASE WHEN status_code <> 200 THEN 'http_status'
+         WHEN NOT json_valid(body) THEN 'malformed_json' END AS r0,
+    CASE WHEN status_code = 200 AND json_valid(body) THEN body END AS b
+  FROM btc_recent_responses
+),
+lr AS (
+  SELECT response_id, fetched_at, status_code, coalesce(r0,
+    CASE WHEN json_type(b) <> 'ARRAY' THEN 'not_an_array'
+         WHEN NOT coalesce(list_bool_and(list_transform(json_extract(b, '$[*]'), lambda e:
+              json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.txid'), '') = 'VARCHAR'
+              AND coalesce(json_type(e, '$.fee'), '') IN ('UBIGINT', 'BIGINT')
+              AND coalesce(json_type(e, '$.vsize'), '') IN ('UBIGINT', 'BIGINT')
+              AND coalesce(json_type(e, '$.value'), '') IN ('UBIGINT', 'BIGINT'))), TRUE) THEN 'bad_element' END) AS reason
+  FROM l
+),
+d AS (
+  SELECT response_id, fetched_at, status_code,
+    CASE WHEN status_code <> 200 THEN 'http_status'
+         WHEN NOT json_valid(body) THEN 'malformed_json' END AS r0,
+    CASE WHEN status_code = 200 AND json_valid(body) THEN body END AS b
+  FROM btc_tx_responses
+),
+dr AS (
+  SELECT response_id, fetched_at, status_code, coalesce(r0,
+    CASE WHEN json_type(b) <> 'OBJECT' THEN 'not_an_object'
+      WHEN NOT (coalesce(json_type(b, '$.txid'), '') = 'VARCHAR'
+        AND coalesce(json_type(b, '$.version'), '') IN ('UBIGINT', 'BIGINT') AND coalesce(json_type(b, '$.locktime'), '') IN ('UBIGINT', 'BIGINT')
+        AND coalesce(json_type(b, '$.size'), '') IN ('UBIGINT', 'BIGINT') AND coalesce(json_type(b, '$.weight'), '') IN ('UBIGINT', 'BIGINT')
+        AND coalesce(json_type(b, '$.fee'), '') IN ('UBIGINT', 'BIGINT')) THEN 'bad_header_field'
+      WHEN NOT (coalesce(json_type(b, '$.vin'), '') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(b, '$.vin[*]'), lambda i:
+          json_type(i) = 'OBJECT' AND coalesce(json_type(i, '$.txid'), '') = 'VARCHAR'
+          AND coalesce(json_type(i, '$.vout'), '') IN ('UBIGINT', 'BIGINT') AND coalesce(json_type(i, '$.sequence'), '') IN ('UBIGINT', 'BIGINT')
+          AND coalesce(json_type(i, '$.scriptsig'), '') = 'VARCHAR' AND coalesce(json_type(i, '$.scriptsig_asm'), '') = 'VARCHAR'
+          AND coalesce(json_type(i, '$.is_coinbase'), '') = 'BOOLEAN'
+          AND (coalesce(json_type(i, '$.witness'), 'NULL') = 'NULL'
+               OR (json_type(i, '$.witness') = 'ARRAY' AND coalesce(list_bool_and(list_transform(
+                     json_extract(i, '$.witness[*]'), lambda w: json_type(w) = 'VARCHAR')), TRUE)))
+          AND coalesce(json_type(i, '$.prevout'), '') = 'OBJECT'
+          AND coalesce(json_type(i, '$.prevout.value'), '') IN ('UBIGINT', 'BIGINT')
+          AND coalesce(json_type(i, '$.prevout.scriptpubkey'), '') = 'VARCHAR'
+          AND coalesce(json_type(i, '$.prevout.scriptpubkey_asm'), '') = 'VARCHAR'
+          AND coalesce(json_type(i, '$.prevout.scriptpubkey_type'), '') = 'VARCHAR'
+          AND coalesce(json_type(i, '$.prevout.scriptpubkey_address'), 'NULL') IN ('NULL', 'VARCHAR'))), TRUE)) THEN 'bad_input'
+      WHEN NOT (coalesce(json_type(b, '$.vout'), '') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(b, '$.vout[*]'), lambda o:
+          json_type(o) = 'OBJECT' AND coalesce(json_type(o, '$.value'), '') IN ('UBIGINT', 'BIGINT')
+          AND coalesce(json_type(o, '$.scriptpubkey'), '') = 'VARCHAR' AND coalesce(json_type(o, '$.scriptpubkey_asm'), '') = 'VARCHAR'
+          AND coalesce(json_type(o, '$.scriptpubkey_type'), '') = 'VARCHAR'
+          AND coalesce(json_type(o, '$.scriptpubkey_address'), 'NULL') IN ('NULL', 'VARCHAR'))), TRUE)) THEN 'bad_output'
+      WHEN NOT (coalesce(json_type(b, '$.status'), '') = 'OBJECT' AND coalesce(json_type(b, '$.status.confirmed'), '') = 'BOOLEAN'
+          AND coalesce(json_type(b, '$.status.block_height'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT')
+          AND coalesce(json_type(b, '$.status.block_time'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT')
+          AND coalesce(json_type(b, '$.status.block_hash'), 'NULL') IN ('NULL', 'VARCHAR')) THEN 'bad_status'
+    END) AS reason
+  FROM d
+)
+SELECT 'btc_recent_responses' AS source, response_id, fetched_at, status_code, reason FROM lr WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'btc_tx_responses', response_id, fetched_at, status_code, reason FROM dr WHERE reason IS NOT NULL
+"""

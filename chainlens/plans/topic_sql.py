@@ -162,3 +162,10 @@ SELECT topic, "partition", "offset", ts AS "timestamp", tt AS "timestampType", '
 UNION ALL
 SELECT topic, "partition", "offset", ts, tt, 'ethereum', eu, eb FROM p
 """
+
+# total_usd of each one-minute micro-batch: summed current prices (32-bit floats, NULL as 0).
+BATCH_TOTAL_USD_SQL = "WITH " + _PRICES + r"""
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 1 MINUTE AS ts,
+       coalesce(sum(coalesce(bu, CAST(0 AS FLOAT)) + coalesce(eu, CAST(0 AS FLOAT))), 0) AS total_usd
+FROM p GROUP BY 1
+"""

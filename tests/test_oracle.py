@@ -34,6 +34,8 @@ CASES = [
     (topic.price_message_quality, topic_sql.PRICE_MESSAGE_QUALITY_SQL, ["day", "class"]),
     (topic.late_price_messages, topic_sql.LATE_PRICE_MESSAGES_SQL, ["partition", "offset"]),
     (topic.decode_prices, topic_sql.DECODE_PRICES_SQL, ["topic", "partition", "offset"]),
+    (topic.batch_total_usd, topic_sql.BATCH_TOTAL_USD_SQL, ["ts"]),
+    (bitcoin.btc_tx_validation, bitcoin_sql.BTC_TX_VALIDATION_SQL, ["source", "response_id"]),
     (topic.flatten_prices, topic_sql.FLATTEN_PRICES_SQL, ["topic", "partition", "offset", "coin"]),
     (topic.latest_gauges_table, topic_sql.STREAM_GAUGES_SQL, ["metric"]),
     (health.delivery_counts_table, health_sql.DELIVERY_COUNTS_SQL, ["instance", "run_id"]),
