@@ -13,7 +13,7 @@ from ..plans import health as H
 from ..plans import mempool as MP
 from ..plans.snapshots import build_snapshots, snapshot_records
 from ..plans.topic import RECORD_ORDER, indicators_from_records
-from ..session import load_table, run_folder, table_path, use_utc
+from ..session import load_table, run_folder, shared_root, table_path, use_utc
 from ..sources import mempool as M
 from ..sources import prices as P
 from ..sources.topics import RECORD_ID, current_total, decode_snapshots
@@ -321,27 +321,52 @@ def start_frame_job(frames: DataFrame, table: str, checkpoint: str, keys=None, t
 
 
 # Scrape targets going down.
+ALERT_SCHEMA = (
+    "down_from timestamp, down_to timestamp, n_samples bigint, recovered_at timestamp, job string, instance string"
+)
+
+
 def start_down_alert_job(samples: DataFrame, samples_path: str, alerts_path: str, checkpoint: str,
                          min_samples: int = 2, trigger: dict | None = None) -> StreamingQuery:
     """Alert on stretches of >= `min_samples` consecutive down scrapes, updated on recovery.
 
-    Each batch lands its 'up' samples, then recomputes the stretches of the
-    targets it touched from all landed samples of those targets and
-    overwrites their alert partitions, so out-of-order samples are handled.
+    Each batch lands its 'up' samples.  New samples of a target can only
+    change the stretches between the last up scrape before them and the first
+    up scrape after them, so only that window of the target's landed samples
+    is rescanned; the target's alerts outside it are kept.  The target's alert
+    partition is then rewritten, so out-of-order samples are handled exactly.
     """
     ups = samples.filter(F.col("metric") == "up").select("job", "instance", "ts", "value")
+    target = ["job", "instance"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(samples_path, batch_id))
         spark = batch.sparkSession
-        touched = batch.select("job", "instance").distinct()
-        landed = spark.read.parquet(samples_path).select("job", "instance", "ts", "value")
-        mine = landed.join(touched, on=["job", "instance"], how="left_semi")
-        runs = H.target_down_runs(mine, min_samples)
+        shared_root(spark)
+        span = batch.groupBy(*target).agg(F.min("ts").alias("_nmin"), F.max("ts").alias("_nmax"))
+        landed = spark.read.parquet(samples_path).select("job", "instance", "ts", "value").join(span, on=target)
+        up = F.col("value") == 1
+        bounds = landed.groupBy(*target).agg(
+            F.max(F.when(up & (F.col("ts") < F.col("_nmin")), F.col("ts"))).alias("_lo"),
+            F.min(F.when(up & (F.col("ts") > F.col("_nmax")), F.col("ts"))).alias("_hi"),
+        )
+        inside = (F.col("_lo").isNull() | (F.col("ts") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("ts") <= F.col("_hi")))
+        window = landed.join(bounds, on=target).filter(inside).select("job", "instance", "ts", "value")
+        fresh = H.target_down_runs(window, min_samples)
+        keep = None
+        if is_directory(spark, alerts_path):
+            old = spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).join(bounds, on=target)
+            outside = (F.col("_lo").isNotNull() & (F.col("down_to") < F.col("_lo"))) | (
+                F.col("_hi").isNotNull() & (F.col("down_from") > F.col("_hi"))
+            )
+            keep = old.filter(outside).select(*fresh.columns)
+        merged = fresh if keep is None else fresh.unionByName(keep)
+        # Cut the lineage to the alert table before its partitions are rewritten.
+        merged = merged.checkpoint()
         (
-            runs.write.mode("overwrite")
+            merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("job", "instance")
+            .partitionBy(*target)
             .parquet(alerts_path)
         )
 
@@ -355,16 +380,10 @@ def target_down_alerts(spark: SparkSession, tables_dir: str, folder: str | None
         f"{root}/samples", f"{root}/alerts", f"{root}/checkpoint",
     )
     q.awaitTermination()
-    try:
-        return spark.read.parquet(f"{root}/alerts").select(
-            "job", "instance", "down_from", "down_to", "n_samples", "recovered_at"
-        )
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame(
-                [], "job string, instance string, down_from timestamp, down_to timestamp, n_samples bigint, recovered_at timestamp"
-            )
-        raise
+    cols = ["job", "instance", "down_from", "down_to", "n_samples", "recovered_at"]
+    if not is_directory(spark, f"{root}/alerts"):
+        return spark.createDataFrame([], ALERT_SCHEMA).select(*cols)
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts").select(*cols)
 
 
 def decode_indicator_messages(messages: DataFrame) -> DataFrame:

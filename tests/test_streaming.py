@@ -136,3 +136,14 @@ def test_health_and_latest_quote_streams_restart(spark, scratch):
     assert_same_rows(health.toPandas(), duck(src).execute(health_sql.STREAM_DELIVERY_COUNTS_SQL).df(),
                      ["instance", "run_id", "metric"])
     assert_same_rows(quotes.toPandas(), duck(src).execute(prices_sql.STREAM_LATEST_QUOTES_SQL).df(), ["coin", "currency"])
+
+
+def test_down_alerts_with_many_small_batches(spark, scratch):
+    """Samples landed in many out-of-order pieces give the same stretches as one batch."""
+    src = data_dir("sf0.1")
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
+    land_in_pieces(src, tables, "scrape_samples", 6, 6)
+    got = jobs.target_down_alerts(spark, tables, folder=out, max_files=1).toPandas()
+    want = health.target_down_alerts_batch(spark, src).toPandas()
+    assert len(want) > 0
+    assert_same_rows(got, want, ["job", "instance", "down_from"])
