@@ -29,8 +29,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("tables_dir", help="folder holding <table>.parquet for every landed table")
     p.add_argument("output", nargs="?", help="Parquet folder for the result")
     p.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
+    p.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"chainlens {a.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"chainlens {a.job}")
+        .config("spark.ui.enabled", "true" if a.ui else "false")
+        .getOrCreate()
+    )
     df = resolve(a.job)(spark, a.tables_dir)
     if a.show or not a.output:
         df.show(a.show or 20, truncate=False)
