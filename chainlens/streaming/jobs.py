@@ -54,12 +54,34 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | Non
 
 
 def _start(df: DataFrame, checkpoint: str, fn: Callable, mode: str = "append", trigger: dict | None = None,
-           name: str | None = None) -> StreamingQuery:
+           name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query.
+
+    `state_partitions` sets the number of state-store partitions of a new
+    query (Spark fixes it when a checkpoint is first created); the session's
+    own shuffle setting is restored right after the start.
+    """
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     if name:
         w = w.queryName(name)
     w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.start()
+    if state_partitions is None:
+        return w.start()
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def replay_partitions(spark: SparkSession) -> int:
+    """State partitions for replaying landed tables: one per core of the cluster."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def dedupe(stream: DataFrame, keys: list[str], event_time: str | None = None, within: str | None = None) -> DataFrame:
@@ -86,7 +108,7 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 # Price topic to indicator messages and the per-batch total.
 def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path: str, checkpoint: str,
-                        trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Price-topic records to indicator messages, plus `total_usd` per micro-batch.
 
     A record (topic, partition, offset) counts once across batches.  Each
@@ -110,7 +132,7 @@ def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path:
         finally:
             batch.unpersist()
 
-    return _start(deduped, checkpoint, run, trigger=trigger, name=None)
+    return _start(deduped, checkpoint, run, trigger=trigger, name=None, state_partitions=state_partitions)
 
 
 def stream_indicators(spark: SparkSession, tables_dir: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -119,6 +141,7 @@ def stream_indicators(spark: SparkSession, tables_dir: str, folder: str | None =
     q = start_indicator_job(
         landed_stream(spark, tables_dir, "price_messages", max_files),
         f"{root}/indicators", f"{root}/metrics", f"{root}/checkpoint",
+        state_partitions=replay_partitions(spark),
     )
     q.awaitTermination()
     return read_indicators(spark, f"{root}/indicators")
@@ -145,7 +168,7 @@ def gauge_stream(indicators: DataFrame) -> DataFrame:
     return long.groupBy("metric").agg(F.max_by("value", "_o").alias("value"))
 
 
-def start_gauge_job(indicators: DataFrame, gauges_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_gauge_job(indicators: DataFrame, gauges_path: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the six gauges current; every batch republishes all six (0 before any message)."""
     names = indicators.sparkSession.createDataFrame([(m,) for m in I.INDICATOR_FIELDS], "metric string")
 
@@ -153,7 +176,7 @@ def start_gauge_job(indicators: DataFrame, gauges_path: str, checkpoint: str, tr
         full = names.join(batch, on="metric", how="left").select("metric", F.coalesce("value", F.lit(0.0)).alias("value"))
         _overwrite(full, gauges_path)
 
-    return _start(gauge_stream(indicators), checkpoint, run, mode="complete", trigger=trigger)
+    return _start(gauge_stream(indicators), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -161,14 +184,14 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
     root = folder or run_folder(spark, "stream_gauges")
     stream_indicators(spark, tables_dir, folder=f"{root}/indicator_job")
     ind = folder_stream(spark, f"{root}/indicator_job/indicators", INDICATOR_SCHEMA)
-    q = start_gauge_job(ind, f"{root}/gauges", f"{root}/checkpoint")
+    q = start_gauge_job(ind, f"{root}/gauges", f"{root}/checkpoint", state_partitions=replay_partitions(spark))
     q.awaitTermination()
     return spark.read.parquet(f"{root}/gauges")
 
 
 # Spot polls to snapshot messages.
 def start_snapshot_job(spot: DataFrame, history: DataFrame, messages_path: str, snapshots_path: str, checkpoint: str,
-                       trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Each new poll becomes one snapshot message on the price topic (folder).
 
     Polls are de-duplicated across batches; each batch joins its polls with
@@ -184,7 +207,7 @@ def start_snapshot_job(spot: DataFrame, history: DataFrame, messages_path: str,
         finally:
             snaps.unpersist()
 
-    return _start(polls, checkpoint, run, trigger=trigger)
+    return _start(polls, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -194,6 +217,7 @@ def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None =
         landed_stream(spark, tables_dir, "spot_responses", max_files),
         load_table(spark, tables_dir, "history_responses"),
         f"{root}/messages", f"{root}/snapshots", f"{root}/checkpoint",
+        state_partitions=replay_partitions(spark),
     )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/snapshots").select(
@@ -228,11 +252,11 @@ def health_stream(sends: DataFrame, timings: DataFrame, dedupe_within: str | Non
 
 
 def start_health_job(sends: DataFrame, timings: DataFrame, metrics_path: str, checkpoint: str,
-                     trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, metrics_path)
 
-    return _start(health_stream(sends, timings, dedupe_within), checkpoint, run, mode="complete", trigger=trigger)
+    return _start(health_stream(sends, timings, dedupe_within), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_delivery_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -240,7 +264,7 @@ def stream_delivery_counts(spark: SparkSession, tables_dir: str, folder: str | N
     root = folder or run_folder(spark, "stream_delivery_counts")
     q = start_health_job(
         landed_stream(spark, tables_dir, "send_log"), landed_stream(spark, tables_dir, "op_timings"),
-        f"{root}/metrics", f"{root}/checkpoint",
+        f"{root}/metrics", f"{root}/checkpoint", state_partitions=replay_partitions(spark),
     )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/metrics").select("instance", "run_id", "metric", "value")
@@ -254,16 +278,19 @@ def latest_quote_stream(spot: DataFrame) -> DataFrame:
     ).select("coin", "currency", "q.ts", "q.price", "q.poll_id")
 
 
-def start_latest_quotes_job(spot: DataFrame, table_path_: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_latest_quotes_job(spot: DataFrame, table_path_: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table_path_)
 
-    return _start(latest_quote_stream(spot), checkpoint, run, mode="complete", trigger=trigger)
+    return _start(latest_quote_stream(spot), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_latest_quotes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     root = folder or run_folder(spark, "stream_latest_quotes")
-    q = start_latest_quotes_job(landed_stream(spark, tables_dir, "spot_responses"), f"{root}/latest", f"{root}/checkpoint")
+    q = start_latest_quotes_job(
+        landed_stream(spark, tables_dir, "spot_responses"), f"{root}/latest", f"{root}/checkpoint",
+        state_partitions=replay_partitions(spark),
+    )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/latest")
 
@@ -275,49 +302,63 @@ def _frames(frames: DataFrame, dedupe_within: str | None) -> DataFrame:
 
 
 def start_channel_count_job(frames: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                            dedupe_within: str | None = None) -> StreamingQuery:
+                            dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     counts = MP.channel_counts(_frames(frames, dedupe_within))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
 
-    return _start(counts, checkpoint, run, mode="complete", trigger=trigger)
+    return _start(counts, checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def mempool_channel_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     root = folder or run_folder(spark, "mempool_channel_counts")
-    q = start_channel_count_job(landed_stream(spark, tables_dir, "mempool_frames"), f"{root}/counts", f"{root}/checkpoint")
+    q = start_channel_count_job(
+        landed_stream(spark, tables_dir, "mempool_frames"), f"{root}/counts", f"{root}/checkpoint",
+        state_partitions=replay_partitions(spark),
+    )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/counts")
 
 
 def start_fee_window_job(frames: DataFrame, table: str, checkpoint: str, minutes: int = 10,
-                         trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Fee statistics per tumbling window; no watermark on the windows, so late frames still count."""
     stats = MP.fee_window_stats(MP.fee_frames(_frames(frames, dedupe_within)), minutes)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
 
-    return _start(stats, checkpoint, run, mode="complete", trigger=trigger)
+    return _start(stats, checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def mempool_fee_windows(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     root = folder or run_folder(spark, "mempool_fee_windows")
-    q = start_fee_window_job(landed_stream(spark, tables_dir, "mempool_frames"), f"{root}/windows", f"{root}/checkpoint")
+    q = start_fee_window_job(
+        landed_stream(spark, tables_dir, "mempool_frames"), f"{root}/windows", f"{root}/checkpoint",
+        state_partitions=replay_partitions(spark),
+    )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/windows")
 
 
 def start_frame_job(frames: DataFrame, table: str, checkpoint: str, keys=None, trigger: dict | None = None,
-                    dedupe_within: str | None = None) -> StreamingQuery:
+                    dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append one row per top-level key of each new object frame to a day-partitioned table.
 
     The file sink's commit log makes the append exactly-once across restarts.
     """
     rows = M.frame_keys(_frames(frames, dedupe_within), keys).withColumn("day", F.to_date("received_at"))
     w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("day")
-    return w.trigger(**(trigger or {"availableNow": True})).start(table)
+    w = w.trigger(**(trigger or {"availableNow": True}))
+    if state_partitions is None:
+        return w.start(table)
+    before = frames.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    frames.sparkSession.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start(table)
+    finally:
+        frames.sparkSession.conf.set("spark.sql.shuffle.partitions", before)
 
 
 # Scrape targets going down.
@@ -327,7 +368,7 @@ ALERT_SCHEMA = (
 
 
 def start_down_alert_job(samples: DataFrame, samples_path: str, alerts_path: str, checkpoint: str,
-                         min_samples: int = 2, trigger: dict | None = None) -> StreamingQuery:
+                         min_samples: int = 2, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Alert on stretches of >= `min_samples` consecutive down scrapes, updated on recovery.
 
     Each batch lands its 'up' samples.  New samples of a target can only
@@ -370,7 +411,7 @@ def start_down_alert_job(samples: DataFrame, samples_path: str, alerts_path: str
             .parquet(alerts_path)
         )
 
-    return _start(ups, checkpoint, run, trigger=trigger)
+    return _start(ups, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
 
 
 def target_down_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -378,6 +419,7 @@ def target_down_alerts(spark: SparkSession, tables_dir: str, folder: str | None
     q = start_down_alert_job(
         landed_stream(spark, tables_dir, "scrape_samples", max_files),
         f"{root}/samples", f"{root}/alerts", f"{root}/checkpoint",
+        state_partitions=replay_partitions(spark),
     )
     q.awaitTermination()
     cols = ["job", "instance", "down_from", "down_to", "n_samples", "recovered_at"]
@@ -404,7 +446,7 @@ def indicator_topic_scan(spark: SparkSession, tables_dir: str, folder: str | Non
 
 # Explorer pages to typed transactions.
 def start_page_job(pages: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Parse newly landed explorer pages; valid rows and error rows go to separate tables.
 
     Each micro-batch overwrites its own partition in both tables, so a
@@ -422,4 +464,4 @@ def start_page_job(pages: DataFrame, valid_path: str, quarantine_path: str, chec
         finally:
             batch.unpersist()
 
-    return _start(rows, checkpoint, run, trigger=trigger)
+    return _start(rows, checkpoint, run, trigger=trigger, state_partitions=state_partitions)

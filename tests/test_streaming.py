@@ -147,3 +147,9 @@ def test_down_alerts_with_many_small_batches(spark, scratch):
     want = health.target_down_alerts_batch(spark, src).toPandas()
     assert len(want) > 0
     assert_same_rows(got, want, ["job", "instance", "down_from"])
+
+
+def test_state_partitions_leave_session_setting_alone(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.stream_latest_quotes(spark, data_dir("sf0.001"), folder=os.path.join(scratch, "q"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
