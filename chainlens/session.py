@@ -82,15 +82,16 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     A small landed table is often a single file and scans as one task, which
     leaves a parse-heavy step (HTML pages, large JSON bodies) on one core.
     When the input has fewer partitions than the cluster has cores it is
-    hash-partitioned (by `key`) over the cores; a large input already arrives
-    in many splits and is left as it is, without a shuffle.
+    hash-partitioned (by `key`) into as many partitions as there are cores,
+    at most `spark.sql.shuffle.partitions`; a large input already arrives in
+    many splits and is left as it is, without a shuffle.
     """
     if df.isStreaming:
         return df  # micro-batches are sized by the source
     sc = _context(df.sparkSession)
     if sc is None:
         return df
-    cores = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    target = min(sc.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    return df.repartition(target, key) if key else df.repartition(target)

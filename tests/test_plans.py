@@ -55,4 +55,5 @@ def test_spread_adds_no_shuffle_to_wide_inputs(spark):
     wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    want = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert spread(narrow).rdd.getNumPartitions() == want
