@@ -24,10 +24,13 @@ def latest_details(validated: DataFrame) -> DataFrame:
     txid fetched many times never gathers its copies in one task, and only
     the winners are cast to the typed nested transaction.
     """
-    ok = validated.filter(F.col("reason").isNull())
-    best = ok.groupBy(F.col("body_txid").alias("txid")).agg(
-        F.max_by(F.struct("response_id", "fetched_at", "body"), F.struct("fetched_at", "response_id")).alias("_d")
-    )
+    # Invalid rows get a NULL ordering, which max_by skips.  (A filter here
+    # would be pushed below the repartition that spreads a narrow input and
+    # run the validation twice, once on a single task.)
+    valid_order = F.when(F.col("reason").isNull(), F.struct("fetched_at", "response_id"))
+    best = validated.groupBy(F.col("body_txid").alias("txid")).agg(
+        F.max_by(F.struct("response_id", "fetched_at", "body"), valid_order).alias("_d")
+    ).filter(F.col("_d").isNotNull())
     return best.select("txid", "_d.response_id", "_d.fetched_at", B.typed_detail(J.parse(F.col("_d.body"))).alias("tx"))
 
 
@@ -183,12 +186,18 @@ def btc_confirmation_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time from a transaction's first mempool listing to its block time."""
     entries = B.list_entries(lists_table(spark, tables_dir))
     first = entries.groupBy("txid").agg(F.min("fetched_at").alias("first_listed"))
-    d = B.decode_details(load_table(spark, tables_dir, "btc_tx_responses")).filter(
-        F.col("reason").isNull() & F.col("tx.status.confirmed") & F.col("tx.status.block_time").isNotNull()
-    )
-    conf = d.groupBy(F.col("tx.txid").alias("txid")).agg(
-        F.max_by(F.col("tx.status"), F.struct("fetched_at", "response_id")).alias("s")
+    d = B.validate_details(load_table(spark, tables_dir, "btc_tx_responses"))
+    v = J.parse(F.col("body"))
+    d = d.select(
+        "body_txid", "fetched_at", "response_id", "reason",
+        J.boolean(J.field(v, "$.status.confirmed")).alias("confirmed"),
+        J.integer(J.field(v, "$.status.block_time")).alias("block_time"),
+        J.integer(J.field(v, "$.status.block_height")).alias("block_height"),
     )
+    usable = F.col("reason").isNull() & F.coalesce(F.col("confirmed"), F.lit(False)) & F.col("block_time").isNotNull()
+    conf = d.groupBy(F.col("body_txid").alias("txid")).agg(
+        F.max_by(F.struct("block_time", "block_height"), F.when(usable, F.struct("fetched_at", "response_id"))).alias("s")
+    ).filter(F.col("s").isNotNull())
     j = first.join(conf, on="txid")
     bt = F.timestamp_seconds(F.col("s.block_time"))
     return j.select(
