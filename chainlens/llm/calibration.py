@@ -41,14 +41,21 @@ class Logistic:
         # One pseudo-row of either label keeps the curve finite when a label is missing.
         a = np.vstack([self._design(x), np.eye(1, x.shape[1] + 1), np.eye(1, x.shape[1] + 1)])
         y = np.concatenate([y, [0.0, 1.0]])
+        penalty = np.full(a.shape[1], 1.0)
+
+        def loss(w: np.ndarray) -> float:
+            z = a @ w
+            return float((np.logaddexp(0, z) - y * z).sum() + (penalty * w * w).sum() / 2)
+
         w = np.zeros(a.shape[1])
-        penalty = np.full(len(w), 1e-2)
-        for _ in range(50):
+        for _ in range(100):
             p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-            weight = p * (1 - p) + 1e-6
-            step = np.linalg.solve(a.T @ (a * weight[:, None]) + np.diag(penalty), a.T @ (p - y) + penalty * w)
-            w -= np.clip(step, -5, 5)
-            if np.abs(step).max() < 1e-8:
+            slope = a.T @ (p - y) + penalty * w
+            step = np.linalg.solve(a.T @ (a * (p * (1 - p))[:, None]) + np.diag(penalty), slope)
+            while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+                step /= 2  # a full step can overshoot where the labels are well separated
+            w -= step
+            if np.abs(step).max() < 1e-7:
                 break
         self.weights = w
 
