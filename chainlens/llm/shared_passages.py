@@ -138,17 +138,22 @@ def covered(starts: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all equal runs of a thousand texts, so that copies hardly multiply what is shuffled."""
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
     for batch in batches:
         for first in range(0, batch.num_rows, 1000):
-            rows = []
+            places: dict[tuple[int, int, int], tuple[list[int], list[int]]] = {}
             part = batch.slice(first, 1000)
             for row, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 data = encoded(text)
                 for anchor, start, number in runs(data):
                     digest = xxhash.xxh3_64_intdigest(data[start : start + number + WINDOW - 1])
-                    rows.append((anchor, digest - (1 << 63), row, start, number))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["anchor", "run", "row", "start", "number"])
+                    rows, starts = places.setdefault((anchor, digest - (1 << 63), number), ([], []))
+                    rows.append(row)
+                    starts.append(start)
+            if places:
+                columns = [*zip(*places), *zip(*places.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "run", "number", "rows", "starts"])
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,22 +201,23 @@ def row_key(documents: DataFrame) -> Column:
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Spans of repeated bytes by document: _row (see `row_key`) and spans (from, to), which may overlap."""
     texts = documents.select(row_key(documents), "text")
-    found = texts.mapInArrow(_find_runs, "anchor long, run long, row long, start long, number long")
+    found = texts.mapInArrow(_find_runs, "anchor long, run long, number long, rows array<long>, starts array<long>")
     anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
     shared = written(
-        found.withColumn("copies", F.count("*").over(run))
-        .withColumn("times", F.count("*").over(anchor))
+        found.withColumn("copies", F.sum(F.size("rows")).over(run))
+        .withColumn("times", F.sum(F.size("rows")).over(anchor))
         .withColumn("differ", F.min("run").over(anchor) != F.max("run").over(anchor))
         .filter("times > 1")
         .drop("times"),
         "shared-runs",
     )
-    whole = shared.filter("copies > 1").select("row", F.col("start").alias("from"), (F.col("start") + F.col("number") + WINDOW - 1).alias("to"))
+    copied = shared.filter("copies > 1").select("number", F.inline(F.arrays_zip("rows", "starts")).alias("row", "from"))
+    whole = copied.select("row", "from", (F.col("from") + F.col("number") + WINDOW - 1).alias("to"))
     # One of each different run is searched; what is found counts for runs that occur once.
     one_each = (
         shared.filter("differ")
         .groupBy("anchor", "run")
-        .agg(F.min(F.struct("row", "start", "number")).alias("at"), (F.first("copies") == 1).alias("once"))
+        .agg(F.min(F.struct(F.get("rows", F.lit(0)).alias("row"), F.get("starts", F.lit(0)).alias("start"), "number")).alias("at"), (F.first("copies") == 1).alias("once"))
     )
     wanted = one_each.groupBy(F.col("at.row").alias("_row")).agg(
         F.collect_list(F.struct("anchor", "at.start", "at.number", "once")).alias("wanted")
