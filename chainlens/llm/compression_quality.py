@@ -5,8 +5,8 @@ text labelled bad.  A document is compressed with either, segment by segment;
 text that resembles the good examples comes out smaller with the good
 dictionary.  The difference of the two sizes, relative to the larger, and the
 compressed size per byte (text that repeats itself shrinks to almost nothing
-with either dictionary) go through a logistic curve fitted on labelled
-documents that neither dictionary holds.
+with either dictionary) go through a logistic curve, fitted on labelled
+documents that were measured with dictionaries they are not part of.
 
 Whole texts are scored.  A missing or empty text has no evidence and gets the
 curve's value for an empty text.  Without usable labels every score is 0.5.
@@ -15,6 +15,7 @@ curve's value for an empty text.  Without usable labels every score is 0.5.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import zstandard
@@ -65,32 +66,33 @@ def _features(texts: list[str | None], compressors: list[zstandard.ZstdCompresso
 def fit(documents: DataFrame, labels: DataFrame, usable, *, at_most: int = 12_000, dictionary_bytes: int = 250_000) -> QualityModel:
     """Fit on at most `at_most` labelled documents; the driver sees excerpts and features only.
 
-    Three quarters of the sample feed the dictionaries, the rest fits the curve.
+    The curve is fitted on the whole sample, each quarter of it measured with
+    dictionaries made from the other three.
     """
     sample = written(labelled_sample(documents, labels, "quality", usable, at_most), "quality-sample")
+    length = F.length("text")
+    start = F.pmod(F.xxhash64("text"), F.greatest(length - EXCERPT_BYTES, F.lit(1))).cast("int") + 1
+    excerpt = F.substring("text", start, F.lit(EXCERPT_BYTES)).alias("x")
+    excerpts = sample.filter(length > 0).select("fold", "label", excerpt).distinct().orderBy(F.xxhash64("x"), "x", "fold", "label").collect()
 
-    def excerpts(label: int) -> bytes:
-        length = F.length("text")
-        start = F.pmod(F.xxhash64("text"), F.greatest(length - EXCERPT_BYTES, F.lit(1))).cast("int") + 1
-        rows = (
-            sample.filter((F.col("fold") > 0) & (F.col("label") == label) & (length > 0))
-            .select(F.substring("text", start, F.lit(EXCERPT_BYTES)).alias("x"))
-            .distinct()
-            .orderBy(F.xxhash64("x"), "x")
-            .limit(dictionary_bytes // EXCERPT_BYTES * 2)
-            .collect()
-        )
-        return "\n".join(r.x for r in rows).encode("utf-8", "replace")[:dictionary_bytes]
+    def dictionaries(without: int | None) -> QualityModel:
+        texts = ([r.x for r in excerpts if r.label == label and r.fold != without] for label in (1, 0))
+        return QualityModel(*("\n".join(t).encode("utf-8", "replace")[:dictionary_bytes] for t in texts), None)
 
-    model = QualityModel(excerpts(1), excerpts(0), None)
     names = ["f0", "f1", "f2", "f3", "f4"]
+    fields = [T.StructField(n, T.DoubleType()) for n in names]
 
-    def prepare():
-        compressors = _compressors(model)
-        return lambda texts: _features(texts, compressors).T
+    def measured(fold: int) -> DataFrame:
+        model = dictionaries(without=fold)
 
-    fields = [T.StructField(n, T.DoubleType()) for n in names]
-    rows = add_text_columns(sample.filter("fold = 0"), fields, prepare, keep=["label"]).toPandas()
+        def prepare():
+            compressors = _compressors(model)
+            return lambda texts: _features(texts, compressors).T
+
+        return add_text_columns(sample.filter(F.col("fold") == fold), fields, prepare, keep=["label"])
+
+    rows = reduce(DataFrame.union, map(measured, range(4))).toPandas()
+    model = dictionaries(without=None)
     if len(rows):
         model.curve = Logistic(rows[names].to_numpy(), rows["label"].to_numpy())
     return model

@@ -258,26 +258,30 @@ def remove_repeats(documents: DataFrame, keep: list[str] | None = None) -> DataF
     a passage begins or ends inside a character, the rest of that character goes
     too.
     """
-    columns = documents.columns if keep is None else keep
-    rows = documents.select("*", row_key(documents)).join(repeated_spans(documents), "_row", "left")
+    new = {f.name for f in FIELDS}
+    columns = [c for c in (documents.columns if keep is None else keep) if c not in new]
+    needed = list(dict.fromkeys([*columns, "text"]))
+    whole = documents.select(F.struct(*needed).alias("document"), row_key(documents))
+    rows = whole.join(repeated_spans(documents), "_row", "left").select("document", "_spans")
     schema = T.StructType([*(documents.schema[c] for c in columns), *FIELDS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
+                document = dict(zip(needed, part.column("document").flatten()))
                 texts, made = [], []
-                for text, spans in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist()):
+                for text, spans in zip(document["text"].to_pylist(), part.column("_spans").to_pylist()):
                     data, gone = encoded(text), joined_spans(spans)
                     edges = [0, *(x for span in gone for x in span), len(data)]
                     left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                     texts.append(left.decode("utf-8", "ignore") if gone else text)
                     made.append((len(data), len(data) - len(left), len(gone), hashlib.sha256(left).hexdigest()))
-                kept = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in columns]
+                kept = [pa.array(texts, pa.string()) if c == "text" else document[c] for c in columns]
                 arrays = [pa.array(c, k) for c, k in zip(zip(*made), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([*kept, *arrays], schema.names)
 
-    return rows.select(*dict.fromkeys([*columns, "text"]), "_spans").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

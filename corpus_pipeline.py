@@ -17,28 +17,42 @@ from chainlens.llm.tokens import tokenizer_file
 from chainlens.session import load_table
 
 
+READ = ("doc_id", "text", "lang")  # what the operators read; other columns travel along unseen
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Move the columns that no operator reads into one, so that their names cannot clash with results."""
+    others = [c for c in docs.columns if c not in READ]
+    return docs.select(*(c for c in docs.columns if c in READ), F.struct(*others or [F.lit(0)]).alias("others"))
+
+
+def restored(docs: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of `like` again."""
+    return docs.select(*(F.col(c) if c in READ else F.col("others")[c].alias(c) for c in like.columns))
+
+
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier scores below its threshold."""
     labels = load_table(spark, sf_dir, "labels")
     model = compression_quality.fit(load_table(spark, sf_dir, "documents"), labels, F.lit(True))
-    return compression_quality.score(docs, model).filter("predicted = 1").select(docs.columns)
+    return restored(compression_quality.score(set_aside(docs), model).filter("predicted = 1"), docs)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the counting rules or leave their language's perplexity band."""
-    return perplexity.judge(docs).filter("kept").select(docs.columns)
+    return restored(perplexity.judge(set_aside(docs)).filter("kept"), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every near-duplicate group."""
+    """Keep the document with the least id of every near-duplicate group, and of rows with that id one."""
     groups = simhash.group(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def shared_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that still occur more than once out of the texts."""
-    cleaned = shared_passages.remove_repeats(docs).select(docs.columns)
+    cleaned = restored(shared_passages.remove_repeats(set_aside(docs)), docs)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
