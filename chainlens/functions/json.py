@@ -16,6 +16,12 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def parse_whole(text: Column) -> Column:
+    """Like `parse`, but NULL also when anything follows the JSON value."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def kind(v: Column) -> Column:
     """Schema text of a variant: BIGINT, DOUBLE, DECIMAL(p,s), STRING, OBJECT<..>, ARRAY<..>, VOID."""
     return F.schema_of_variant(v)

@@ -5,9 +5,9 @@ and windows over time buckets, so that no task ever holds a whole series:
 
 * `asof_forward_within` finds, for each left row, the earliest right row in
   [t, t + tolerance].  Right rows are copied into their own bucket and the one
-  before it, which makes the match an equi-join on (keys, bucket) followed by a
-  `min_by` per left row.  The fan-out per left row is bounded by the right rows
-  of two buckets; AQE splits a hot bucket on the left side.
+  before it; both sides are then scanned together per (keys, bucket), from late
+  to early, carrying the last right row along.  The cost is linear in the rows
+  of both sides, without pairs.
 
 * `asof_backward` finds, for each left row, the latest right row at or before
   it, optionally within a lookback.  Left and right rows are unioned and
@@ -41,7 +41,6 @@ def asof_forward_within(
     left: DataFrame,
     right: DataFrame,
     *,
-    left_key: Sequence[str],
     by: Sequence[str],
     left_time: Column,
     right_time: Column,
@@ -54,34 +53,25 @@ def asof_forward_within(
     [left_time, left_time + tolerance], matching on `by`.
 
     Times are integers in a common unit (for example epoch milliseconds) and
-    `tolerance` is in that unit.  Left rows must be distinct (`left_key`
-    identifies them).  With several `right_order` columns ties are broken in
-    that order; with one, it must be unique among the right rows of a key.
+    `tolerance` is in that unit.  Right rows at the same time are taken in
+    `right_order`.
     Left rows without a match get NULL right values.
     """
     width = max(int(tolerance), 1)
-    lt = left.withColumn("_lt", left_time).withColumn("_bk", F.floor(F.col("_lt") / F.lit(width)))
-    single = len(right_order) == 1
-    order = _cols(right_order)[0] if single else F.struct(*_cols(right_order))
-    payload = [F.col(c).alias(f"_r_{c}") for c in right_values]
-    rt = right.select(*by, right_time.alias("_rt"), order.alias("_ro"), *payload).withColumn(
-        "_rb", F.floor(F.col("_rt") / F.lit(width))
-    )
+    order = [F.col(c) if isinstance(c, str) else c for c in right_order]
+    payload = F.struct(right_time.alias("_rt"), *[F.col(c).alias(f"_r_{c}") for c in right_values])
+    whole = F.struct(*left.columns)
+    points = right.select(*by, right_time.alias("_t"), F.struct(*order).alias("_o"), payload.alias("_p"))
+    bucket = F.floor(F.col("_t") / F.lit(width))
     # A right row can serve left rows of its own bucket and of the bucket before.
-    rt = rt.withColumn("_bk", F.explode(F.array(F.col("_rb"), F.col("_rb") - 1))).drop("_rb")
-    joined = lt.join(rt, on=[*by, "_bk"], how="left")
-    in_range = (F.col("_rt") >= F.col("_lt")) & (F.col("_rt") <= F.col("_lt") + F.lit(width))
-    cand = joined.withColumn("_ro", F.when(in_range, F.col("_ro")))
-    # Grouping by the left row itself keeps its columns without a join back.
-    # With a single numeric order column the picks are plain min_by aggregates
-    # with fixed-width buffers, which Spark runs as a hash aggregate.
-    if single:
-        picks = [F.min_by(f"_r_{c}", "_ro").alias(prefix + c) for c in right_values]
-        return cand.groupBy(*left.columns).agg(*picks)
-    best = cand.groupBy(*left.columns).agg(
-        F.min_by(F.struct(*[F.col(f"_r_{c}").alias(c) for c in right_values]), "_ro").alias("_best")
-    )
-    return best.select(*left.columns, *[F.col("_best").getField(c).alias(prefix + c) for c in right_values])
+    points = points.withColumn("_bk", F.explode(F.array(bucket, bucket - 1)))
+    rows = left.select(*by, left_time.alias("_t"), whole.alias("_l")).withColumn("_bk", bucket)
+    both = rows.unionByName(points, allowMissingColumns=True)
+    # From late to early, the last right row seen is the next one in time; at equal times right rows come first.
+    back = Window.partitionBy(*by, "_bk").orderBy(F.desc("_t"), F.desc_nulls_last("_o")).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_n", F.last("_p", ignorenulls=True).over(back)).filter(F.col("_l").isNotNull())
+    near = F.col("_n._rt") <= F.col("_t") + F.lit(width)
+    return found.select("_l.*", *[F.when(near, F.col("_n").getField(f"_r_{c}")).alias(prefix + c) for c in right_values])
 
 
 def asof_backward(

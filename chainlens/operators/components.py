@@ -12,6 +12,7 @@ checkpoint folder so a lost executor recomputes one round, not all of them.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark import StorageLevel
@@ -23,7 +24,7 @@ from ..session import shared_root
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Return (node, component) where component is the least node of its component.
 
     Self-loops (src == dst) add isolated nodes.  Node ids must be orderable
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     labels = und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("lab")).withColumnRenamed("a", "node")
     labels = labels.checkpoint()
     try:
-        for rounds in range(1, max_rounds + 1):
+        for rounds in itertools.count(1):  # labels only decrease, so this ends
             # 1. take the least label among neighbours
             nb = und.join(labels.withColumnRenamed("node", "b"), on="b").groupBy("a").agg(F.min("lab").alias("nlab"))
             step = labels.join(nb.withColumnRenamed("a", "node"), on="node", how="left").select(
@@ -53,8 +54,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             if jump.filter("lab <> old").limit(1).count() == 0:
                 log.info("connected components converged after %d rounds", rounds)
                 break
-        else:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     finally:
         und.unpersist()
     return labels.select(F.col("node"), F.col("lab").alias("component"))

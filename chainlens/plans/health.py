@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import MICROS, floor_to, micros, seconds_between
+from ..functions.timeutil import MICROS, floor_to, latest_step, micros, seconds_between, time_range, utc
 from ..operators.asof import asof_backward, sample_on_grid
 from ..operators.sequence import previous_value
 from ..session import load_table
@@ -214,27 +214,20 @@ def metric_step_series(
     """Scraped series sampled on a regular grid, as a range query with lookback returns them."""
     s = scrape_samples(spark, tables_dir)
     if start is None or end is None:
-        r = s.agg(F.min(floor_to("ts", step_seconds)).alias("a"), F.max(floor_to("ts", step_seconds)).alias("b")).first()
-        start = start or r["a"]
-        end = end or r["b"]
-    start = start if start.tzinfo else start.replace(tzinfo=dt.timezone.utc)
-    end = end if end.tzinfo else end.replace(tzinfo=dt.timezone.utc)
+        first, last = time_range(s, "ts", step_seconds)
+        start, end = start or first, end or last
     return sample_on_grid(
         s,
         series=["job", "instance", "metric"],
         time_col="ts",
         value_col="value",
-        start=start,
-        end=end,
+        start=utc(start),
+        end=utc(end),
         step_seconds=step_seconds,
         lookback_seconds=lookback_seconds,
     ).select("job", "instance", "metric", "ts", "value")
 
 
-def _utc(v: dt.datetime) -> dt.datetime:
-    return v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
-
-
 def health_report(
     spark: SparkSession,
     tables_dir: str,
@@ -251,9 +244,7 @@ def health_report(
     5-minute lookback.  `end` defaults to the latest scrape, floored to the minute.
     """
     samples = scrape_samples(spark, tables_dir)
-    if end is None:
-        end = samples.agg(F.max(floor_to("ts", step_seconds)).alias("m")).first()["m"]
-    end = _utc(end)
+    end = utc(end) if end else latest_step(samples, "ts", step_seconds)
     n = span_seconds // step_seconds
     step = step_seconds * MICROS
     e_us = int(end.timestamp() * MICROS)
@@ -265,8 +256,8 @@ def health_report(
         series=["job", "instance", "metric"],
         time_col="ts",
         value_col="value",
-        start=start,
-        end=end,
+        start=utc(start),
+        end=utc(end),
         step_seconds=step_seconds,
         lookback_seconds=lookback_seconds,
     )

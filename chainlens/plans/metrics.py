@@ -1,7 +1,7 @@
 """The metric store: every job's metrics as one long table for range queries.
 
 Rows are (job, instance, metric, ts, value), written partitioned by UTC day
-so a range query reads only the days it covers.  Sources:
+and job, so a range query reads only the days it covers and jobs write side by side.  Sources:
 
 * scraper samples (`up`, scrape durations, samples scraped), as landed;
 * the producer's counters (`messages_sent_total`, `errors_sending_total`)
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import indicators as I
+from ..functions.timeutil import time_range
 from ..operators.sequence import running_total
 from ..session import load_table, run_folder
 from . import topic
@@ -88,12 +89,12 @@ def union_metrics(parts: Mapping[str, DataFrame], instances: Mapping[str, str] |
 
 
 def write_metrics(long: DataFrame, path: str) -> None:
-    """Write metric rows partitioned by day, replacing only the days written."""
+    """Write metric rows partitioned by day and job, replacing only what a job wrote of a day."""
     (
         long.withColumn("day", F.to_date("ts"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("day", "job")
         .parquet(path)
     )
 
@@ -140,6 +141,5 @@ def metric_select(spark: SparkSession, tables_dir: str, names: Sequence[str] = (
     (default: the latest sample of those series)."""
     store = metric_store(spark, tables_dir)
     if end is None:
-        end = store.filter(F.col("metric").isin(*names)).agg(F.max("ts")).first()[0]
-        end = end.replace(tzinfo=dt.timezone.utc) if end.tzinfo is None else end
+        end = time_range(store.filter(F.col("metric").isin(*names)), "ts")[1]
     return select_series(store, names, end, span_seconds).select(*METRIC_COLUMNS)

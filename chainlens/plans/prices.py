@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +31,6 @@ def attach_baseline(
     quotes: DataFrame,
     ticks: DataFrame,
     *,
-    key: Sequence[str] = ("poll_id", "coin", "currency"),
     time_col: str = "ts",
     offset_s: int = DAY_S,
     tolerance_s: int = HOUR_S,
@@ -50,7 +47,6 @@ def attach_baseline(
     out = asof_forward_within(
         quotes,
         pts.withColumnRenamed("price", "baseline"),
-        left_key=list(key),
         by=["coin", "currency"],
         left_time=left_ms,
         right_time=F.col("_ms"),

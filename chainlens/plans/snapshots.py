@@ -46,7 +46,7 @@ def build_snapshots(
         J.number(F.try_element_at(cm, F.lit(currency))).alias("price"),
     )
     ticks = P.history_points(history_responses.filter(F.col("coin").isin(*coins) & (F.col("currency") == currency)))
-    based = attach_baseline(targets, ticks, key=("poll_id", "coin"), time_col="fetched_at")
+    based = attach_baseline(targets, ticks, time_col="fetched_at")
     aggs = []
     for c in coins:
         aggs.append(F.max(F.when(F.col("coin") == c, F.col("price"))).alias(f"{c}_{currency}"))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import indicators as I
-from ..functions.timeutil import MICROS, floor_to, micros, seconds_between
+from ..functions import json as J
+from ..functions.timeutil import MICROS, floor_to, latest_step, micros, seconds_between
 from ..operators.sequence import prior_running_max
 from ..session import load_table, run_folder, table_path, use_utc
-from ..sources.topics import RECORD_ID, current_total, decode_snapshots, flatten_long, read_topic
+from ..sources.topics import RECORD_ID, current_total, decode_snapshots, flatten_long, parse_message, read_topic
 
 RECORD_ORDER = ("timestamp", "partition", "offset")
 
@@ -104,34 +105,28 @@ QUALITY_CLASSES = ("malformed", "empty", "missing_coin", "missing_field", "zero_
 
 def classify_records(records: DataFrame, coins=("bitcoin", "ethereum"), currency: str = "usd") -> DataFrame:
     """Add `class`: the first matching parse outcome of each record."""
-    text = F.col("value").cast("string")
-    top = F.from_json(text, "map<string,string>")
-    objs = F.from_json(text, "struct<" + ", ".join(f"`{c}`: map<string,string>" for c in coins) + ">")
-    nums = F.from_json(
-        text,
-        "struct<" + ", ".join(f"`{c}`: struct<{currency}: double, {currency}_yesterday: double>" for c in coins) + ">",
-    )
-    r = records.withColumns({"_top": top, "_objs": objs, "_nums": nums})
+    r = parse_message(records, coins, currency, "double")
+    whole = F.col("_json")
     missing_coin = None
     missing_field = None
     zero = None
     for c in coins:
-        mc = F.col("_objs").getField(c).isNull()
-        fields = [F.col("_nums").getField(c).getField(f) for f in (currency, f"{currency}_yesterday")]
+        mc = ~J.is_object(J.field(whole, f"$['{c}']"))
+        fields = [F.col("_data").getField(c).getField(f) for f in (currency, f"{currency}_yesterday")]
         mf = fields[0].isNull() | fields[1].isNull()
         zb = fields[1] == 0
         missing_coin = mc if missing_coin is None else missing_coin | mc
         missing_field = mf if missing_field is None else missing_field | mf
         zero = zb if zero is None else zero | zb
     cls = (
-        F.when(F.col("_top").isNull(), "malformed")
-        .when(F.size("_top") == 0, "empty")
+        F.when(~J.is_object(whole), "malformed")
+        .when(F.size(J.as_map(whole)) == 0, "empty")
         .when(missing_coin, "missing_coin")
         .when(missing_field, "missing_field")
         .when(zero, "zero_baseline")
         .otherwise("complete")
     )
-    return r.withColumn("class", cls).drop("_top", "_objs", "_nums")
+    return r.withColumn("class", cls).drop("_json", "_data")
 
 
 def price_message_quality(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -173,14 +168,6 @@ def late_price_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_records(load_table(spark, tables_dir, "price_messages"))
 
 
-def _grid_end(df: DataFrame, col: str, step_seconds: int) -> dt.datetime:
-    """Latest value of a timestamp column, floored to the step (one scalar)."""
-    v = df.agg(F.max(floor_to(col, step_seconds)).alias("m")).first()["m"]
-    if v is None:
-        raise ValueError("no rows to derive the report end from")
-    return v.replace(tzinfo=dt.timezone.utc) if v.tzinfo is None else v
-
-
 def gauges_on_grid(indicators: DataFrame, end: dt.datetime, span_seconds: int = 1800, step_seconds: int = 60) -> DataFrame:
     """The six gauges at each step end - span, ..., end.
 
@@ -218,7 +205,7 @@ def market_report(
     """
     records = distinct_records(load_table(spark, tables_dir, "price_messages"))
     if end is None:
-        end = _grid_end(records, "timestamp", step_seconds)
+        end = latest_step(records, "timestamp", step_seconds)
     return gauges_on_grid(indicators_from_records(records), end, span_seconds, step_seconds)
 
 
@@ -247,7 +234,7 @@ def total_report(
     records = load_table(spark, tables_dir, "price_messages")
     totals = batch_totals(records, trigger_seconds=step_seconds)
     if end is None:
-        end = _grid_end(totals, "ts", step_seconds)
+        end = latest_step(totals, "ts", step_seconds)
     n = span_seconds // step_seconds
     e_us = int(end.timestamp() * MICROS)
     s_us = e_us - n * step_seconds * MICROS

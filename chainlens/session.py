@@ -46,14 +46,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is the session's `spark.checkpoint.dir` (or the SparkContext's
-    checkpoint dir).  Only when neither is set, as in a local test session,
-    a private folder is created and registered as the checkpoint dir.
+    checkpoint dir).  Without either, a local session gets a private folder,
+    registered as its checkpoint dir; on a cluster this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = _context(spark)
     if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
+        master = sc.master if sc is not None else "remote"
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="chainlens-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         if sc is not None:

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ..functions import json as J
 from ..functions.indicators import basket_total
 
 RECORD_SCHEMA = StructType(
@@ -69,6 +70,34 @@ def read_topic(spark: SparkSession, source: dict, stream: bool = False) -> DataF
     return r.load(source["path"])
 
 
+def parse_message(records: DataFrame, coins: Sequence[str], currency: str, price_type: str) -> DataFrame:
+    """Add `_json`, the message as a variant (NULL if malformed), and `_data`, its prices.
+
+    Producers write NaN without quotes, which JSON has no word for; it counts as
+    a number.  Text in place of a number does not, even if it reads "NaN".
+    """
+    text = F.col("value").cast("string")
+    plain = F.regexp_replace(text, r"(:\s*)NaN(?=\s*[,}])", "$1null")
+    parsed = records.withColumn("_json", J.parse_whole(plain)).withColumn(
+        "_data", F.from_json(text, snapshot_schema(coins, currency, price_type))
+    )
+    message = F.struct(
+        *[
+            F.struct(
+                *[
+                    F.when(
+                        F.col("_json").isNotNull() & ~J.is_string(J.field(F.col("_json"), f"$['{c}']['{f}']")),
+                        F.col("_data").getField(c).getField(f),
+                    ).alias(f)
+                    for f in (currency, f"{currency}_yesterday")
+                ]
+            ).alias(c)
+            for c in coins
+        ]
+    )
+    return parsed.withColumn("_data", message)
+
+
 def decode_snapshots(
     records: DataFrame,
     coins: Sequence[str] = ("bitcoin", "ethereum"),
@@ -77,13 +106,12 @@ def decode_snapshots(
 ) -> DataFrame:
     """Parse `value` into wide price columns `<coin>_<currency>[_yesterday]`.
 
-    Parsing is lenient: a missing key, a JSON null, text where a number is
-    expected, or a malformed message gives NULL; a bare NaN stays NaN.
+    A missing key, a JSON null, text where a number is expected, or a malformed
+    message gives NULL; a bare NaN stays NaN.
     Record columns other than key and value are kept.
     """
-    data = F.from_json(F.col("value").cast("string"), snapshot_schema(coins, currency, price_type))
     keep = [c for c in records.columns if c not in ("key", "value")]
-    parsed = records.select(*keep, data.alias("_data"))
+    parsed = parse_message(records, coins, currency, price_type)
     cols = []
     for c in coins:
         cols.append(F.col("_data").getField(c).getField(currency).alias(f"{c}_{currency}"))

@@ -84,17 +84,13 @@ def replay_partitions(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def dedupe(stream: DataFrame, keys: list[str], event_time: str | None = None, within: str | None = None) -> DataFrame:
-    """Drop repeated records of a stream.
-
-    By default the state store remembers every key seen, which is exact
-    however late a copy arrives but grows with the number of distinct keys.
-    With `within` (a delay such as "2 hours") and the record's `event_time`,
-    keys are forgotten once the watermark passes them, which bounds the state
-    for a long-running job; copies arriving later than that are not caught.
+def dedupe(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeated records of a stream, however late a copy arrives.
+
+    The state store remembers every key seen, so a new record is never taken
+    for an old one by its age.  Its size follows the distinct keys; RocksDB
+    keeps it on disk.
     """
-    if within and event_time:
-        return stream.withWatermark(event_time, within).dropDuplicatesWithinWatermark(keys)
     return stream.dropDuplicates(keys)
 
 
@@ -108,7 +104,7 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 # Price topic to indicator messages and the per-batch total.
 def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path: str, checkpoint: str,
-                        trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Price-topic records to indicator messages, plus `total_usd` per micro-batch.
 
     A record (topic, partition, offset) counts once across batches.  Each
@@ -116,7 +112,7 @@ def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path:
     `value`, NULL fields left out) and one `total_usd` row: the sum of the
     two current prices of all its records, NULL as 0, 0 for an empty batch.
     """
-    deduped = dedupe(records, list(RECORD_ID), "timestamp", dedupe_within)
+    deduped = dedupe(records, list(RECORD_ID))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -191,13 +187,13 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
 # Spot polls to snapshot messages.
 def start_snapshot_job(spot: DataFrame, history: DataFrame, messages_path: str, snapshots_path: str, checkpoint: str,
-                       trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Each new poll becomes one snapshot message on the price topic (folder).
 
     Polls are de-duplicated across batches; each batch joins its polls with
     the history table for the 24-hour baselines.
     """
-    polls = dedupe(spot, ["poll_id"], "fetched_at", dedupe_within)
+    polls = dedupe(spot, ["poll_id"])
 
     def run(batch: DataFrame, batch_id: int) -> None:
         snaps = build_snapshots(batch, history).persist()
@@ -226,9 +222,9 @@ def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 # Producer health counters.
-def health_stream(sends: DataFrame, timings: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
     """Long streaming aggregate (instance, run_id, metric, value) of counters and summaries."""
-    s = dedupe(sends, ["run_id", "seq"], "ts", dedupe_within).select(
+    s = dedupe(sends, ["run_id", "seq"]).select(
         "instance",
         "run_id",
         F.inline(
@@ -238,7 +234,7 @@ def health_stream(sends: DataFrame, timings: DataFrame, dedupe_within: str | Non
             )
         ),
     )
-    t = dedupe(timings, timings.columns, "ts", dedupe_within).select(
+    t = dedupe(timings, timings.columns).select(
         "instance",
         "run_id",
         F.inline(
@@ -252,11 +248,11 @@ def health_stream(sends: DataFrame, timings: DataFrame, dedupe_within: str | Non
 
 
 def start_health_job(sends: DataFrame, timings: DataFrame, metrics_path: str, checkpoint: str,
-                     trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, metrics_path)
 
-    return _start(health_stream(sends, timings, dedupe_within), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+    return _start(health_stream(sends, timings), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_delivery_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -296,14 +292,14 @@ def stream_latest_quotes(spark: SparkSession, tables_dir: str, folder: str | Non
 
 
 # Mempool feed.
-def _frames(frames: DataFrame, dedupe_within: str | None) -> DataFrame:
+def _frames(frames: DataFrame) -> DataFrame:
     """Parsed frames of a stream, each frame_id once."""
-    return M.parse_frames(dedupe(frames, ["frame_id"], "received_at", dedupe_within), dedupe=False)
+    return M.parse_frames(dedupe(frames, ["frame_id"]), dedupe=False)
 
 
 def start_channel_count_job(frames: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                            dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    counts = MP.channel_counts(_frames(frames, dedupe_within))
+                            state_partitions: int | None = None) -> StreamingQuery:
+    counts = MP.channel_counts(_frames(frames))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
@@ -322,9 +318,9 @@ def mempool_channel_counts(spark: SparkSession, tables_dir: str, folder: str | N
 
 
 def start_fee_window_job(frames: DataFrame, table: str, checkpoint: str, minutes: int = 10,
-                         trigger: dict | None = None, dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Fee statistics per tumbling window; no watermark on the windows, so late frames still count."""
-    stats = MP.fee_window_stats(MP.fee_frames(_frames(frames, dedupe_within)), minutes)
+    stats = MP.fee_window_stats(MP.fee_frames(_frames(frames)), minutes)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
@@ -343,12 +339,12 @@ def mempool_fee_windows(spark: SparkSession, tables_dir: str, folder: str | None
 
 
 def start_frame_job(frames: DataFrame, table: str, checkpoint: str, keys=None, trigger: dict | None = None,
-                    dedupe_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Append one row per top-level key of each new object frame to a day-partitioned table.
 
     The file sink's commit log makes the append exactly-once across restarts.
     """
-    rows = M.frame_keys(_frames(frames, dedupe_within), keys).withColumn("day", F.to_date("received_at"))
+    rows = M.frame_keys(_frames(frames), keys).withColumn("day", F.to_date("received_at"))
     w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("day")
     w = w.trigger(**(trigger or {"availableNow": True}))
     if state_partitions is None:

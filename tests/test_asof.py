@@ -25,7 +25,7 @@ def test_forward_within_matches_brute_force(spark, seed):
     L = spark.createDataFrame(left, "id long, k string, t long")
     R = spark.createDataFrame(right, "rid long, k string, rt long, seq int")
     got = asof_forward_within(
-        L, R, left_key=["id"], by=["k"], left_time=F.col("t"), right_time=F.col("rt"), tolerance=tol,
+        L, R, by=["k"], left_time=F.col("t"), right_time=F.col("rt"), tolerance=tol,
         right_order=["rt", "rid", "seq"], right_values=["rid"],
     )
     got = {r["id"]: r["rid"] for r in got.collect()}
