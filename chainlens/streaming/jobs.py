@@ -186,17 +186,18 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
 
 # Spot polls to snapshot messages.
-def start_snapshot_job(spot: DataFrame, history: DataFrame, messages_path: str, snapshots_path: str, checkpoint: str,
+def start_snapshot_job(spot: DataFrame, history: Callable[[], DataFrame], messages_path: str, snapshots_path: str, checkpoint: str,
                        trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Each new poll becomes one snapshot message on the price topic (folder).
 
     Polls are de-duplicated across batches; each batch joins its polls with
-    the history table for the 24-hour baselines.
+    the history table for the 24-hour baselines.  `history` is called for every
+    batch, so responses that land while the job runs are seen.
     """
     polls = dedupe(spot, ["poll_id"])
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        snaps = build_snapshots(batch, history).persist()
+        snaps = build_snapshots(batch, history()).persist()
         try:
             _overwrite(snaps, _batch_path(snapshots_path, batch_id))
             _overwrite(snapshot_records(snaps), _batch_path(messages_path, batch_id))
@@ -211,7 +212,7 @@ def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None =
     root = folder or run_folder(spark, "stream_snapshots")
     q = start_snapshot_job(
         landed_stream(spark, tables_dir, "spot_responses", max_files),
-        load_table(spark, tables_dir, "history_responses"),
+        lambda: load_table(spark, tables_dir, "history_responses"),
         f"{root}/messages", f"{root}/snapshots", f"{root}/checkpoint",
         state_partitions=replay_partitions(spark),
     )
@@ -398,6 +399,9 @@ def start_down_alert_job(samples: DataFrame, samples_path: str, alerts_path: str
             )
             keep = old.filter(outside).select(*fresh.columns)
         merged = fresh if keep is None else fresh.unionByName(keep)
+        # An empty row per touched target makes sure that its partition is rewritten,
+        # also when late samples leave it without any alert.
+        merged = merged.unionByName(span.select(*target), allowMissingColumns=True)
         # Cut the lineage to the alert table before its partitions are rewritten.
         merged = merged.checkpoint()
         (
@@ -419,9 +423,14 @@ def target_down_alerts(spark: SparkSession, tables_dir: str, folder: str | None
     )
     q.awaitTermination()
     cols = ["job", "instance", "down_from", "down_to", "n_samples", "recovered_at"]
-    if not is_directory(spark, f"{root}/alerts"):
-        return spark.createDataFrame([], ALERT_SCHEMA).select(*cols)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts").select(*cols)
+    return read_alerts(spark, f"{root}/alerts").select(*cols)
+
+
+def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that stand, without the empty rows that mark targets as up to date."""
+    if not is_directory(spark, path):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path).filter("down_from is not null")
 
 
 def decode_indicator_messages(messages: DataFrame) -> DataFrame:

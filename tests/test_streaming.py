@@ -1,9 +1,11 @@
 """Streaming jobs equal their batch results across micro-batches and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.plans import health, mempool, snapshots, topic
 from chainlens.streaming import jobs
@@ -153,3 +155,45 @@ def test_state_partitions_leave_session_setting_alone(spark, scratch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     jobs.stream_latest_quotes(spark, data_dir("sf0.001"), folder=os.path.join(scratch, "q"))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_late_up_sample_withdraws_an_alert(spark, scratch):
+    """Made-up scrapes: two consecutive down samples are reported until a sample between them lands."""
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
+    scrapes = "job string, instance string, metric string, ts timestamp, value double"
+
+    def land(rows, mode):
+        made = spark.createDataFrame([("j", "h:1", "up", dt.datetime(2024, 3, 3, 0, m), v) for m, v in rows], scrapes)
+        made.coalesce(1).write.mode(mode).parquet(os.path.join(tables, "scrape_samples.parquet"))
+
+    land([(0, 1.0), (1, 0.0), (3, 0.0), (4, 1.0)], "error")
+    assert jobs.target_down_alerts(spark, tables, folder=out).count() == 1
+    land([(2, 1.0)], "append")
+    assert jobs.target_down_alerts(spark, tables, folder=out).count() == 0
+    assert health.target_down_alerts_batch(spark, tables).count() == 0
+
+
+def test_running_snapshot_job_sees_new_history(spark, scratch):
+    """History that lands after the job's first batch gives the later polls their baselines."""
+    src = data_dir("sf0.001")
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
+    land_in_pieces(src, tables, "spot_responses", 2, 1)
+    land_in_pieces(src, tables, "history_responses", 50, 1)
+    query = jobs.start_snapshot_job(
+        jobs.landed_stream(spark, tables, "spot_responses"),
+        lambda: jobs.load_table(spark, tables, "history_responses"),
+        f"{out}/messages", f"{out}/snapshots", f"{out}/checkpoint", trigger={"processingTime": "1 second"}, state_partitions=2,
+    )
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(f"{out}/snapshots").select("poll_id")
+        seen = {r.poll_id for r in first.collect()}
+        land_in_pieces(src, tables, "history_responses", 50, 50)
+        land_in_pieces(src, tables, "spot_responses", 2, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    later = spark.read.parquet(f"{out}/snapshots").filter(~F.col("poll_id").isin(seen)).toPandas()
+    want = snapshots.stream_snapshots_batch(spark, src).filter(~F.col("poll_id").isin(seen)).toPandas()
+    assert len(want) > 0 and want.bitcoin_usd_yesterday.notna().any()
+    assert_same_rows(later[want.columns], want, ["poll_id"])
