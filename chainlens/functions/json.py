@@ -18,8 +18,17 @@ def parse(text: Column | str) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """Like `parse`, but NULL also when anything follows the JSON value."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    return F.when(is_document(text), F.try_parse_json(text))
+
+
+def is_document(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with white space around it at most.
+
+    The parser stops after the first value, so the text is put into an array
+    and into an object: whatever follows the value breaks at least one of them.
+    """
+    listed, named = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"":'), text, F.lit("}"))
+    return F.try_parse_json(listed).isNotNull() & F.try_parse_json(named).isNotNull()
 
 
 def kind(v: Column) -> Column:

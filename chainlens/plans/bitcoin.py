@@ -22,16 +22,18 @@ def latest_details(validated: DataFrame) -> DataFrame:
     Takes responses with `reason` and `body_txid` (see `validate_details`).
     The pick carries the raw body through a map-side-combined `max_by`, so a
     txid fetched many times never gathers its copies in one task, and only
-    the winners are cast to the typed nested transaction.
+    the winners are cast to the typed nested transaction.  `first_fetched` is
+    the time of the txid's first valid detail.
     """
     # Invalid rows get a NULL ordering, which max_by skips.  (A filter here
     # would be pushed below the repartition that spreads a narrow input and
     # run the validation twice, once on a single task.)
     valid_order = F.when(F.col("reason").isNull(), F.struct("fetched_at", "response_id"))
     best = validated.groupBy(F.col("body_txid").alias("txid")).agg(
-        F.max_by(F.struct("response_id", "fetched_at", "body"), valid_order).alias("_d")
+        F.max_by(F.struct("response_id", "fetched_at", "body"), valid_order).alias("_d"),
+        F.min(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("first_fetched"),
     ).filter(F.col("_d").isNotNull())
-    return best.select("txid", "_d.response_id", "_d.fetched_at", B.typed_detail(J.parse(F.col("_d.body"))).alias("tx"))
+    return best.select("txid", "_d.response_id", "_d.fetched_at", "first_fetched", B.typed_detail(J.parse(F.col("_d.body"))).alias("tx"))
 
 
 def details_table(spark: SparkSession, tables_dir: str) -> DataFrame:

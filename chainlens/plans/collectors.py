@@ -1,10 +1,11 @@
-"""Collector health across all landed API responses and pages."""
+"""Collector health across all landed API responses and pages, and a quarantine for unusable ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import json as J
 from ..session import load_table
 
 # Landed response tables and the column identifying a response in each.
@@ -29,3 +30,37 @@ def collector_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         u = u.unionByName(p)
     return u.groupBy("source", F.to_date("fetched_at").alias("day"), "status_code").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Sources whose bodies are JSON, with their id and time columns and the character that opens a usable body.
+JSON_SOURCES = {
+    "spot_responses": ("poll_id", "fetched_at", "{"),
+    "history_responses": ("response_id", "fetched_at", "{"),
+    "btc_recent_responses": ("response_id", "fetched_at", "["),
+    "btc_tx_responses": ("response_id", "fetched_at", "{"),
+    "mempool_frames": ("frame_id", "received_at", "{"),
+}
+REJECT_SCHEMA = "id bigint, ts timestamp, reason string, body string, source string, day date, load string"
+
+
+def rejected(records: DataFrame, source: str) -> DataFrame:
+    """Records of a landed table or stream whose body can't be used, once per id, with the reason.
+
+    Objects that repeat a key count as malformed, because readers differ on
+    which of the values holds.
+    """
+    id_column, time, opening = JSON_SOURCES[source]
+    failed = F.coalesce(F.col("status_code") != 200, F.lit(True)) if "status_code" in records.columns else F.lit(False)
+    usable = F.ltrim(F.translate("body", "\t\r\n", "   ")).startswith(opening)
+    reason = F.when(failed, "status").when(~J.is_document(F.col("body")), "malformed").when(~usable, "wrong_type")
+    rows = records.select(
+        F.lit(source).alias("source"), F.col(id_column).alias("id"), F.col(time).alias("ts"), reason.alias("reason"), "body"
+    )
+    return rows.filter("reason is not null").dropDuplicates(["id"])
+
+
+def quarantine(rows: DataFrame, path: str, load: str) -> None:
+    """Write rejects partitioned by source and day; writing the same `load` again replaces its rows."""
+    dated = rows.withColumn("day", F.to_date("ts")).withColumn("load", F.lit(load))
+    writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("source", "day", "load").parquet(path)

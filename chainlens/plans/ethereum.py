@@ -38,10 +38,11 @@ def valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_transactions(rows: DataFrame) -> DataFrame:
-    """One row per txid: the one of lowest (page_id, pos)."""
+    """One row per txid: the one of lowest (page_id, pos), and when a page first showed the txid."""
     cols = [c for c in rows.columns if c != "txid"]
-    best = rows.groupBy("txid").agg(F.min_by(F.struct(*cols), F.struct("page_id", "pos")).alias("_r"))
-    return best.select("txid", *[F.col("_r").getField(c).alias(c) for c in cols])
+    first = F.min("fetched_at").alias("first_fetched")
+    best = rows.groupBy("txid").agg(F.min_by(F.struct(*cols), F.struct("page_id", "pos")).alias("_r"), first)
+    return best.select("txid", "first_fetched", *[F.col("_r").getField(c).alias(c) for c in cols])
 
 
 def eth_address_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

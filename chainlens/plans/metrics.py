@@ -1,7 +1,7 @@
 """The metric store: every job's metrics as one long table for range queries.
 
-Rows are (job, instance, metric, ts, value), written partitioned by UTC day
-and job, so a range query reads only the days it covers and jobs write side by side.  Sources:
+Rows are (job, instance, metric, ts, value), written partitioned by UTC day,
+job and load, so a range query reads only the days it covers and jobs write side by side.  Sources:
 
 * scraper samples (`up`, scrape durations, samples scraped), as landed;
 * the producer's counters (`messages_sent_total`, `errors_sending_total`)
@@ -88,13 +88,18 @@ def union_metrics(parts: Mapping[str, DataFrame], instances: Mapping[str, str] |
     return out
 
 
-def write_metrics(long: DataFrame, path: str) -> None:
-    """Write metric rows partitioned by day and job, replacing only what a job wrote of a day."""
+def write_metrics(long: DataFrame, path: str, load: str = "all") -> None:
+    """Write metric rows partitioned by day, job and load.
+
+    Only what the same job and `load` wrote of a day is replaced, so streams
+    give each batch its own load and a repeated batch leaves no copies.
+    """
     (
         long.withColumn("day", F.to_date("ts"))
+        .withColumn("load", F.lit(load))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "job")
+        .partitionBy("day", "job", "load")
         .parquet(path)
     )
 
@@ -136,10 +141,13 @@ def metric_store(spark: SparkSession, tables_dir: str, path: str | None = None)
 
 
 def metric_select(spark: SparkSession, tables_dir: str, names: Sequence[str] = ("total_usd", "btc_performance"),
-                  span_seconds: int = 1800, end: dt.datetime | None = None) -> DataFrame:
+                  span_seconds: int = 1800, end: dt.datetime | None = None, path: str | None = None) -> DataFrame:
     """Range selection on the metric store: chosen series over the span up to `end`
-    (default: the latest sample of those series)."""
-    store = metric_store(spark, tables_dir)
+    (default: the latest sample of those series).
+
+    `path` names an existing store; without it the landed tables are loaded into a new one.
+    """
+    store = spark.read.parquet(path) if path else metric_store(spark, tables_dir)
     if end is None:
         end = time_range(store.filter(F.col("metric").isin(*names)), "ts")[1]
     return select_series(store, names, end, span_seconds).select(*METRIC_COLUMNS)

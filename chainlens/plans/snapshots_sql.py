@@ -59,3 +59,12 @@ SELECT * FROM i
 WHERE coalesce(btc_diff, btc_performance, btc_growth, eth_diff, eth_performance, eth_growth) IS NOT NULL
 """
 )
+
+# The six gauges that each poll's indicator message sets; a missing indicator is 0.
+LIVE_MARKET_MONITOR_SQL = (
+    "WITH p AS (" + POLL_INDICATORS_SQL + ")\n"
+    + "UNION ALL ".join(
+        f"SELECT poll_id, '{m}' AS metric, fetched_at AS ts, coalesce(CAST({m} AS DOUBLE), 0) AS value FROM p\n"
+        for m in ("btc_diff", "btc_performance", "btc_growth", "eth_diff", "eth_performance", "eth_growth")
+    )
+)

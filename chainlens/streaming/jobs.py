@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import indicators as I
 from ..plans import health as H
 from ..plans import mempool as MP
+from ..plans.collectors import JSON_SOURCES, REJECT_SCHEMA, quarantine, rejected
 from ..plans.snapshots import build_snapshots, snapshot_records
 from ..plans.topic import RECORD_ORDER, indicators_from_records
 from ..session import load_table, run_folder, shared_root, table_path, use_utc
 from ..sources import mempool as M
 from ..sources import prices as P
-from ..sources.topics import RECORD_ID, current_total, decode_snapshots
+from ..sources.topics import RECORD_ID, current_total, decode_snapshots, write_topic
 
 INDICATOR_SCHEMA = (
     "partition int, offset bigint, timestamp timestamp, btc_diff float, btc_performance double, "
@@ -53,7 +54,7 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | Non
     return r.parquet(folder)
 
 
-def _start(df: DataFrame, checkpoint: str, fn: Callable, mode: str = "append", trigger: dict | None = None,
+def start_batches(df: DataFrame, checkpoint: str, fn: Callable, mode: str = "append", trigger: dict | None = None,
            name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start a foreachBatch query.
 
@@ -128,7 +129,7 @@ def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path:
         finally:
             batch.unpersist()
 
-    return _start(deduped, checkpoint, run, trigger=trigger, name=None, state_partitions=state_partitions)
+    return start_batches(deduped, checkpoint, run, trigger=trigger, name=None, state_partitions=state_partitions)
 
 
 def stream_indicators(spark: SparkSession, tables_dir: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -172,7 +173,7 @@ def start_gauge_job(indicators: DataFrame, gauges_path: str, checkpoint: str, tr
         full = names.join(batch, on="metric", how="left").select("metric", F.coalesce("value", F.lit(0.0)).alias("value"))
         _overwrite(full, gauges_path)
 
-    return _start(gauge_stream(indicators), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+    return start_batches(gauge_stream(indicators), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -186,9 +187,9 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
 
 
 # Spot polls to snapshot messages.
-def start_snapshot_job(spot: DataFrame, history: Callable[[], DataFrame], messages_path: str, snapshots_path: str, checkpoint: str,
+def start_snapshot_job(spot: DataFrame, history: Callable[[], DataFrame], sink: dict, snapshots_path: str, checkpoint: str,
                        trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Each new poll becomes one snapshot message on the price topic (folder).
+    """Each new poll becomes one snapshot message on the price topic (see `write_topic`).
 
     Polls are de-duplicated across batches; each batch joins its polls with
     the history table for the 24-hour baselines.  `history` is called for every
@@ -200,11 +201,11 @@ def start_snapshot_job(spot: DataFrame, history: Callable[[], DataFrame], messag
         snaps = build_snapshots(batch, history()).persist()
         try:
             _overwrite(snaps, _batch_path(snapshots_path, batch_id))
-            _overwrite(snapshot_records(snaps), _batch_path(messages_path, batch_id))
+            write_topic(snapshot_records(snaps), sink, batch_id)
         finally:
             snaps.unpersist()
 
-    return _start(polls, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
+    return start_batches(polls, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -213,7 +214,7 @@ def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None =
     q = start_snapshot_job(
         landed_stream(spark, tables_dir, "spot_responses", max_files),
         lambda: load_table(spark, tables_dir, "history_responses"),
-        f"{root}/messages", f"{root}/snapshots", f"{root}/checkpoint",
+        {"path": f"{root}/messages"}, f"{root}/snapshots", f"{root}/checkpoint",
         state_partitions=replay_partitions(spark),
     )
     q.awaitTermination()
@@ -253,7 +254,7 @@ def start_health_job(sends: DataFrame, timings: DataFrame, metrics_path: str, ch
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, metrics_path)
 
-    return _start(health_stream(sends, timings), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+    return start_batches(health_stream(sends, timings), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_delivery_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -279,7 +280,7 @@ def start_latest_quotes_job(spot: DataFrame, table_path_: str, checkpoint: str,
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table_path_)
 
-    return _start(latest_quote_stream(spot), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+    return start_batches(latest_quote_stream(spot), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def stream_latest_quotes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -305,7 +306,7 @@ def start_channel_count_job(frames: DataFrame, table: str, checkpoint: str, trig
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
 
-    return _start(counts, checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+    return start_batches(counts, checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def mempool_channel_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -326,7 +327,7 @@ def start_fee_window_job(frames: DataFrame, table: str, checkpoint: str, minutes
     def run(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, table)
 
-    return _start(stats, checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+    return start_batches(stats, checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
 
 
 def mempool_fee_windows(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -358,6 +359,27 @@ def start_frame_job(frames: DataFrame, table: str, checkpoint: str, keys=None, t
         frames.sparkSession.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def start_reject_job(frames: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
+    """Put feed frames that can't be used into the quarantine table as they arrive."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        quarantine(batch, path, f"batch-{batch_id}")
+
+    return start_batches(rejected(frames, "mempool_frames"), checkpoint, run, trigger=trigger, state_partitions=state_partitions)
+
+
+def collector_rejects(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Quarantine of all landed responses and feed frames whose body can't be used."""
+    root = folder or run_folder(spark, "collector_rejects")
+    responses = [name for name in JSON_SOURCES if name != "mempool_frames"]
+    for name in responses:
+        quarantine(rejected(load_table(spark, tables_dir, name), name), f"{root}/rejects", "responses")
+    frames = landed_stream(spark, tables_dir, "mempool_frames")
+    start_reject_job(frames, f"{root}/rejects", f"{root}/checkpoint", state_partitions=replay_partitions(spark)).awaitTermination()
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{root}/rejects").select("source", "id", "ts", "reason", "body")
+
+
 # Scrape targets going down.
 ALERT_SCHEMA = (
     "down_from timestamp, down_to timestamp, n_samples bigint, recovered_at timestamp, job string, instance string"
@@ -411,7 +433,7 @@ def start_down_alert_job(samples: DataFrame, samples_path: str, alerts_path: str
             .parquet(alerts_path)
         )
 
-    return _start(ups, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
+    return start_batches(ups, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
 
 
 def target_down_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -469,4 +491,4 @@ def start_page_job(pages: DataFrame, valid_path: str, quarantine_path: str, chec
         finally:
             batch.unpersist()
 
-    return _start(rows, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
+    return start_batches(rows, checkpoint, run, trigger=trigger, state_partitions=state_partitions)

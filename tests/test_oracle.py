@@ -3,9 +3,9 @@ on the same landed tables, on sf0.01 and on the small tables with odd rows."""
 
 import pytest
 
-from chainlens.plans import bitcoin, bitcoin_sql, collectors, collectors_sql, health, health_sql
+from chainlens.plans import bitcoin, bitcoin_sql, collectors, collectors_sql, health, health_sql, history, history_sql
 from chainlens.plans import mempool, mempool_sql, prices, prices_sql, snapshots, snapshots_sql, topic, topic_sql
-from chainlens.streaming import jobs
+from chainlens.streaming import jobs, monitor, moves
 
 from .compare import assert_same_rows, duck
 from .conftest import data_dir
@@ -63,6 +63,11 @@ CASES = [
     (health.health_report, health_sql.HEALTH_REPORT_SQL, ["ts", "job", "instance", "metric"]),
     (jobs.stream_delivery_counts, health_sql.STREAM_DELIVERY_COUNTS_SQL, ["instance", "run_id", "metric"]),
     (collectors.collector_error_counts, collectors_sql.COLLECTOR_ERROR_COUNTS_SQL, ["source", "day", "status_code"]),
+    (jobs.collector_rejects, collectors_sql.COLLECTOR_REJECTS_SQL, ["source", "id"]),
+    (history.history_refetch_plan, history_sql.HISTORY_REFETCH_PLAN_SQL, ["coin", "currency", "range_from"]),
+    (history.market_dominance_daily, history_sql.MARKET_DOMINANCE_DAILY_SQL, ["day", "coin"]),
+    (moves.price_move_alerts, history_sql.PRICE_MOVE_ALERTS_SQL, ["coin", "poll_id"]),
+    (monitor.live_market_monitor, snapshots_sql.LIVE_MARKET_MONITOR_SQL, ["poll_id", "metric"]),
 ]
 
 

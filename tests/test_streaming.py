@@ -182,7 +182,7 @@ def test_running_snapshot_job_sees_new_history(spark, scratch):
     query = jobs.start_snapshot_job(
         jobs.landed_stream(spark, tables, "spot_responses"),
         lambda: jobs.load_table(spark, tables, "history_responses"),
-        f"{out}/messages", f"{out}/snapshots", f"{out}/checkpoint", trigger={"processingTime": "1 second"}, state_partitions=2,
+        {"path": f"{out}/messages"}, f"{out}/snapshots", f"{out}/checkpoint", trigger={"processingTime": "1 second"}, state_partitions=2,
     )
     try:
         query.processAllAvailable()
