@@ -11,6 +11,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from chainlens.llm import (
     bpe_automaton,
     compression_quality,
@@ -253,3 +255,10 @@ def test_pipeline_stages_keep_columns_and_clean_text(spark, documents, tmp_path)
         ids = {r.doc_id for r in kept.collect()}
         assert len(ids & set(range(2, 30))) >= 26, name
     assert corpus_pipeline.run(spark, str(tmp_path)).columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_each_row_meets_the_facts_of_its_language_once(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 990, 'en', 'xx') as language")
+    facts = spark.createDataFrame([("en", 1.5), ("de", 2.5)], "language string, middle double")
+    joined = rows_of(perplexity.join_language(rows, facts, F.col("id")))
+    assert sorted((r["id"], r["middle"]) for r in joined) == sorted((i, 1.5 if i < 990 else None) for i in range(1000))
