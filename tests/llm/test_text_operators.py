@@ -260,5 +260,5 @@ def test_pipeline_stages_keep_columns_and_clean_text(spark, documents, tmp_path)
 def test_each_row_meets_the_facts_of_its_language_once(spark):
     rows = spark.range(1000).selectExpr("id", "if(id < 990, 'en', 'xx') as language")
     facts = spark.createDataFrame([("en", 1.5), ("de", 2.5)], "language string, middle double")
-    joined = rows_of(perplexity.join_language(rows, facts, F.col("id")))
+    joined = perplexity.join_language(rows, facts, F.col("id")).collect()
     assert sorted((r["id"], r["middle"]) for r in joined) == sorted((i, 1.5 if i < 990 else None) for i in range(1000))
