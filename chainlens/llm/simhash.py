@@ -80,14 +80,17 @@ def near_links(groups: np.ndarray, prints: np.ndarray, most: int = MOST_BITS) ->
     label = np.arange(len(prints))
 
     def connect(a: np.ndarray, b: np.ndarray) -> None:
+        """Join the trees of each pair; only roots get a new label, so no earlier link is lost."""
         while len(a):
-            low = np.minimum(label[a], label[b])
-            np.minimum.at(label, label[a], low)
-            np.minimum.at(label, label[b], low)
-            np.minimum.at(label, a, low)
-            np.minimum.at(label, b, low)
-            apart = label[a] != label[b]
+            from_a, from_b = a, b
+            a, b = label[a], label[b]
+            while (label[a] != a).any() or (label[b] != b).any():
+                a, b = label[a], label[b]
+            label[from_a], label[from_b] = a, b
+            apart = a != b
             a, b = a[apart], b[apart]
+            # Of the pairs that give one root a label, the least wins; the others come round again.
+            np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
 
     roots = np.arange(len(group))
     stack = [(len(levels) - 1, roots, roots)]

@@ -236,6 +236,12 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch, most_in_gro
     assert [root(int(p)) for p in prints] == [int(prints[k]) for k in label]
 
 
+def test_links_keep_chains_together():
+    chain = [0x0006001E001E0000, 0x0018000000000000, 0x001A000200020000, 0x001E000600060000, 0x0016000E000E0000]
+    near, least = simhash.near_links(np.zeros(5, np.int64), np.array(chain, np.uint64))
+    assert sorted(near.tolist()) == sorted(chain[1:]) and set(least.tolist()) == {chain[0]}
+
+
 def test_near_duplicate_groups(documents, none):
     got = rows_of(simhash.group(documents))
     assert got[35].component_id == got[36].component_id == 0 and got[5].component_id == 5
