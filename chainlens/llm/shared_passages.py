@@ -17,6 +17,9 @@ with the same anchor form a run, and runs are compared by anchor.
   interleave and sorts their symbols, which refines the interleave by one
   symbol.  No suffix is sorted again.  After four rounds, suffixes between which
   no round drew a border share four symbols, which is 200 bytes.
+- An anchor whose different runs have more text than one task should hold, as
+  of a common phrase with other text around it, is split by a second key, the
+  digest of the whole window.  Equal windows still meet, and nothing is held.
 
 Texts are compared as UTF-8 bytes and never joined.  A missing text is empty; a
 text shorter than a window keeps everything.
@@ -43,7 +46,8 @@ BLOCK = 50  # WINDOW is a multiple
 ROUNDS = WINDOW // BLOCK
 CHUNK = 1 << 22  # bytes of a text whose anchors are computed at once
 SHARD = 1 << 19
-TOGETHER = 1 << 21  # bytes of runs that are searched together, unless one anchor has more
+TOGETHER = 1 << 21  # bytes of runs that are searched together; an anchor with more is split by window
+ROWS_AT_ONCE = 20_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -157,38 +161,68 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+    """The text of each wanted run, or for a large anchor a row without text for each of its windows."""
+    names = ["anchor", "window", "row", "start", "once", "data"]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+
+    def made(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    rows: list[tuple] = []
     for batch in batches:
-        rows = []
         for row, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "wanted"))):
             data = encoded(text)
             for w in wanted:
-                rows.append((w["anchor"], row, w["start"], w["once"], data[w["start"] : w["start"] + w["number"] + WINDOW - 1]))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["anchor", "row", "start", "once", "data"])
+                anchor, start, number, once = w["anchor"], w["start"], w["number"], w["once"]
+                if w["large"]:
+                    for i in range(start, start + number):
+                        rows.append((anchor, xxhash.xxh3_64_intdigest(data[i : i + WINDOW]) - (1 << 63), row, i, once, None))
+                else:
+                    rows.append((anchor, 0, row, start, once, data[start : start + number + WINDOW - 1]))
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield made(rows)
+                    rows = []
+    if rows:
+        yield made(rows)
 
 
 def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search the runs of whole anchors together; the input is sorted by anchor."""
+    """Search the runs of whole anchors together; the input is sorted by anchor and window."""
     held: list[tuple[int, int, int, bool, bytes]] = []
 
-    def search() -> pa.RecordBatch:
-        spans = [
-            (row, start + a, start + b)
-            for (_, row, start, once, _), windows in zip(held, repeated_windows([h[4] for h in held]))
-            if once
-            for a, b in covered(np.flatnonzero(windows))
-        ]
+    def found(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in spans], pa.int64()) for i in range(3)], ["row", "from", "to"])
 
+    def search() -> pa.RecordBatch:
+        return found(
+            [
+                (row, start + a, start + b)
+                for (_, row, start, once, _), windows in zip(held, repeated_windows([h[4] for h in held]))
+                if once
+                for a, b in covered(np.flatnonzero(windows))
+            ]
+        )
+
     size = 0
+    last, first = None, None  # the window read last, and its first place until a second one is seen
     for batch in batches:
-        for run in zip(*(batch.column(c).to_pylist() for c in ("anchor", "row", "start", "once", "data"))):
-            if size > TOGETHER and run[0] != held[-1][0]:
+        equal = []
+        for anchor, window, row, start, once, data in zip(*(c.to_pylist() for c in batch.columns)):
+            if data is None:
+                place = (row, start, start + WINDOW) if once else None
+                if (anchor, window) == last:
+                    equal += [p for p in (first, place) if p]
+                    first = None
+                else:
+                    last, first = (anchor, window), place
+                continue
+            if size > TOGETHER and anchor != held[-1][0]:
                 yield search()
                 held, size = [], 0
-            held.append(run)
-            size += len(run[4])
+            held.append((anchor, row, start, once, data))
+            size += len(data)
+        if equal:
+            yield found(equal)
     if held:
         yield search()
 
@@ -198,36 +232,57 @@ def row_key(documents: DataFrame) -> Column:
     return F.xxhash64("doc_id", "text").alias("_row")
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Spans of repeated bytes by document: _row (see `row_key`) and spans (from, to), which may overlap."""
-    texts = documents.select(row_key(documents), "text")
+def shared_runs(texts: DataFrame) -> DataFrame:
+    """Runs whose anchor occurs more than once, with the number of their `copies`.
+
+    `differ` tells that the anchor has different runs, `large` that these have
+    more text than is searched together.
+    """
     found = texts.mapInArrow(_find_runs, "anchor long, run long, number long, rows array<long>, starts array<long>")
     anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
-    shared = written(
+    return (
         found.withColumn("copies", F.sum(F.size("rows")).over(run))
+        .withColumn("bytes", (F.col("number") + WINDOW - 1) / F.count("*").over(run))  # all rows of a run make up its text once
         .withColumn("times", F.sum(F.size("rows")).over(anchor))
         .withColumn("differ", F.min("run").over(anchor) != F.max("run").over(anchor))
+        .withColumn("large", F.sum("bytes").over(anchor) > TOGETHER)
         .filter("times > 1")
-        .drop("times"),
-        "shared-runs",
+        .drop("times", "bytes")
     )
-    copied = shared.filter("copies > 1").select("number", F.inline(F.arrays_zip("rows", "starts")).alias("row", "from"))
-    whole = copied.select("row", "from", (F.col("from") + F.col("number") + WINDOW - 1).alias("to"))
+
+
+def searched_pieces(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """What is compared where runs of an anchor differ; rows with equal `anchor` and `window` have to meet."""
     # One of each different run is searched; what is found counts for runs that occur once.
     one_each = (
         shared.filter("differ")
         .groupBy("anchor", "run")
-        .agg(F.min(F.struct(F.get("rows", F.lit(0)).alias("row"), F.get("starts", F.lit(0)).alias("start"), "number")).alias("at"), (F.first("copies") == 1).alias("once"))
+        .agg(
+            F.min(F.struct(F.get("rows", F.lit(0)).alias("row"), F.get("starts", F.lit(0)).alias("start"), "number")).alias("at"),
+            (F.first("copies") == 1).alias("once"),
+            F.first("large").alias("large"),
+        )
     )
     wanted = one_each.groupBy(F.col("at.row").alias("_row")).agg(
-        F.collect_list(F.struct("anchor", "at.start", "at.number", "once")).alias("wanted")
+        F.collect_list(F.struct("anchor", "at.start", "at.number", "once", "large")).alias("wanted")
     )
-    searched = (
+    return (
         texts.join(wanted, "_row")
         .select(F.col("_row").alias("row"), "text", "wanted")
-        .mapInArrow(_cut_runs, "anchor long, row long, start long, once boolean, data binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .mapInArrow(_cut_runs, "anchor long, window long, row long, start long, once boolean, data binary")
+    )
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """Spans of repeated bytes by document: _row (see `row_key`) and spans (from, to), which may overlap."""
+    texts = documents.select(row_key(documents), "text")
+    shared = written(shared_runs(texts), "shared-runs")
+    copied = shared.filter("copies > 1").select("number", F.inline(F.arrays_zip("rows", "starts")).alias("row", "from"))
+    whole = copied.select("row", "from", (F.col("from") + F.col("number") + WINDOW - 1).alias("to"))
+    searched = (
+        searched_pieces(texts, shared)
+        .repartition("anchor", "window")
+        .sortWithinPartitions("anchor", "window")
         .mapInArrow(_search_runs, "row long, from long, to long")
     )
     return whole.union(searched).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("from", "to")).alias("_spans"))

@@ -78,7 +78,9 @@ def test_quality_rules(documents, none):
     assert perplexity.judge(none).count() == 0
 
 
-def test_removed_passages_match_brute_force(documents, none):
+@pytest.mark.parametrize("together", [shared_passages.TOGETHER, 500])
+def test_removed_passages_match_brute_force(documents, none, monkeypatch, together):
+    monkeypatch.setattr(shared_passages, "TOGETHER", together)
     texts = {r.doc_id: (r.text or "").encode() for r in documents.collect()}
     size = shared_passages.WINDOW
     starts = Counter(t[i : i + size] for t in texts.values() for i in range(len(t) - size + 1))
@@ -97,6 +99,15 @@ def test_removed_passages_match_brute_force(documents, none):
     assert shared_passages.remove_repeats(none).count() == 0
 
 
+def test_common_phrase_is_split_into_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(shared_passages, "TOGETHER", 20_000)
+    phrase = "All rights reserved; this made-up notice stands in every text of the test, whatever is around it, and always reads the same."
+    texts = spark.createDataFrame([(i, f"{prose(i, 60)} {phrase} {prose(1000 + i, 60)}") for i in range(300)], "_row long, text string")
+    pieces = shared_passages.searched_pieces(texts, shared_passages.shared_runs(texts))
+    held = pieces.groupBy("anchor", "window").agg(F.sum(F.length("data")).alias("held"), F.count("*").alias("n")).collect()
+    assert max(g.held or 0 for g in held) <= 20_000 and len(held) > 300 and max(g.n for g in held) < 100
+
+
 def test_maximal_segments():
     assert [s[1:] for s in toxicity.segments([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])] == [(0, 0), (2, 2), (4, 10)]
     assert toxicity.segments([]) == [] == toxicity.segments([-1.0, -2.0])
