@@ -10,8 +10,10 @@ around it.  Containers whose fused ratio reaches a share of the page's best
 are the main text.
 
 Elements that are never main text (scripts, styles, menus, page headers and
-footers, sidebars, forms, and elements whose class or id names an advert, a
-notice or reader comments) are left out before anything is summed.
+footers, sidebars, forms, and elements with a class, id or role that is the
+name of an advert, a notice or reader comments) are left out before anything is
+summed.  Names that only contain such a word, like has-sidebar, say nothing, and
+the page's body, main and article elements are never left out by name.
 
 A missing or empty page gives an empty text.  Character references are
 decoded, white space inside a block becomes one space, and blocks are joined
@@ -37,12 +39,13 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 LEFT_OUT = frozenset("nav header footer aside form menu dialog button select figcaption head".split())
-LEFT_OUT_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?"
-    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|sidebar|menu|navigation|nav|navbar|breadcrumbs?|header|footer"
-    r"|notice|cookies?|consent|popup|newsletter|subscribe|share|social|related|comments?|replies|respond|disqus)(?:[\s\"'>_-]|$)",
-    re.I,
+LEFT_OUT_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar menu navigation nav navbar breadcrumb breadcrumbs "
+    "header footer notice cookie cookies consent popup newsletter subscribe share social related comment comments reply replies "
+    "respond disqus".split()
 )
+NEVER_BY_NAME = frozenset("html body main article".split())
+ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -55,6 +58,15 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 SHARE_OF_BEST = 0.1
 
 
+def named_out(tag: str, attributes: str) -> bool:
+    """Whether a whole word of the element's class, id or role says that it is not main text."""
+    return tag not in NEVER_BY_NAME and any(
+        not LEFT_OUT_NAMES.isdisjoint((m[2] or m[3] or m[4] or "").lower().split())
+        for m in ATTRIBUTE.finditer(attributes)
+        if m[1].lower() in ("class", "id", "role")
+    )
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """The page's blocks of text in order, each with its path of open tags."""
     found, pieces = [], []
@@ -98,7 +110,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
                     if stack[i][0] in CONTAINERS or stack[i][0] in ("ul", "ol", "dl", "table"):
                         break
             if tag not in VOID:
-                out = bool(stack and stack[-1][1]) or tag in LEFT_OUT or bool(m[4] and LEFT_OUT_NAMES.search(m[4]))
+                out = bool(stack and stack[-1][1]) or tag in LEFT_OUT or bool(m[4] and named_out(tag, m[4]))
                 stack.append((tag, out))
     if not (stack and stack[-1][1]):
         pieces.append(unescape(html[at:]))

@@ -155,6 +155,12 @@ def test_main_text():
     assert main_text.main_text("<div><p>Loose text, here.") == "Loose text, here."
 
 
+def test_main_text_is_not_lost_by_a_name():
+    for opening in ('<body class="has-sidebar"><article>', "<body class=no-sidebar><div>", '<body id="menu"><article class="post comments-open">'):
+        assert main_text.main_text(f"<html>{opening}<p>A text, as it stands.") == "A text, as it stands."
+    assert main_text.main_text('<div class="wide Sidebar">Left, out.</div><p data-id="menu">A text, as it stands.') == "A text, as it stands."
+
+
 def check_packing(lengths: dict[int, int], plan, capacity: int) -> int:
     held: dict[int, list[tuple[int, int]]] = {}
     ranks: Counter = Counter()
