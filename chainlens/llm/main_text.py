@@ -5,9 +5,10 @@ carries the path of open tags above it.  Per path, text length and punctuation
 are summed over the page; article text comes in long, punctuated blocks, so
 their product per block is high there.  A path's ratio is smoothed with those
 of its neighbours in page order and fused with the other paths of the same
-container, so a headline or a short paragraph shares the fate of the article
-around it.  Containers whose fused ratio reaches a share of the page's best
-are the main text.
+container, so a headline or a short paragraph shares the fate of the text around
+it.  Text directly in an article or main element shares the fate of the best
+container inside.  Containers whose fused ratio reaches a share of the page's
+best are the main text, whatever their tags.
 
 Elements that are never main text (scripts, styles, menus, page headers and
 footers, sidebars, forms, and elements with a class, id or role that is the
@@ -22,6 +23,7 @@ by line ends; nothing else is dropped or shortened.
 
 from __future__ import annotations
 
+import math
 import re
 from html import unescape
 
@@ -119,10 +121,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
 
 
 def container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path's outermost article or main element, or else its innermost container."""
-    for i, tag in enumerate(path):
-        if tag in ("article", "main"):
-            return path[: i + 1]
+    """The path up to its innermost container."""
     return path[: max((i + 1 for i, tag in enumerate(path) if tag in CONTAINERS), default=0)]
 
 
@@ -140,10 +139,13 @@ def main_text(html: str | None) -> str:
     fused: dict[tuple[str, ...], float] = {}
     for i, (path, _) in enumerate(rows):
         near = series[max(0, i - 1) : i + 2]
-        fused[container(path)] = max(fused.get(container(path), 0.0), (series[i] + sum(near) / len(near)) / 2)
-    semantic = [c for c in fused if c and c[-1] in ("article", "main")]
-    best = max((fused[c] for c in semantic or fused), default=0.0)
-    chosen = {c for c in semantic or fused if fused[c] >= SHARE_OF_BEST * best}
+        # The geometric mean stays low for a short notice next to a long text.
+        fused[container(path)] = max(fused.get(container(path), 0.0), math.sqrt(series[i] * sum(near) / len(near)))
+    for c in fused:
+        if c and c[-1] in ("article", "main"):
+            fused[c] = max(ratio for inner, ratio in fused.items() if inner[: len(c)] == c)
+    best = max(fused.values(), default=0.0)
+    chosen = {c for c in fused if fused[c] >= SHARE_OF_BEST * best}
     return "\n".join(text for path, text in rows if container(path) in chosen)
 
 

@@ -161,6 +161,13 @@ def test_main_text_is_not_lost_by_a_name():
     assert main_text.main_text('<div class="wide Sidebar">Left, out.</div><p data-id="menu">A text, as it stands.') == "A text, as it stands."
 
 
+def test_main_text_follows_ratios_not_tags():
+    long = [f"Paragraph {i} of the story goes on, with clauses, for a good while; it ends here, at last." for i in range(8)]
+    story = "".join(f"<p>{t}</p>" for t in long)
+    assert main_text.main_text(f"<body><div>{story}</div><article><a>Read this next</a></article>") == "\n".join(long)
+    assert main_text.main_text(f"<body><article><h1>Title</h1><div>{story}</div><section>Tags: a</section></article>") == "\n".join(["Title", *long])
+
+
 def check_packing(lengths: dict[int, int], plan, capacity: int) -> int:
     held: dict[int, list[tuple[int, int]]] = {}
     ranks: Counter = Counter()
