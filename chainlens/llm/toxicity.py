@@ -93,15 +93,23 @@ class ToxicityModel:
         return score
 
     def text_scores(self, text: str | None) -> list[float]:
-        """Word scores in order; evidence counts once, so a repeated word then only drifts."""
+        """Word scores in order; a word counts once a passage, and repeated in it only drifts.
+
+        A passage is over when the sum of its scores is back at zero; from there
+        on every word counts again.
+        """
         seen: set[str] = set()
-        scores = []
+        scores, height = [], 0.0
         for word in (text or "").split():
             s = self.word_score(word)
             if s > 0:
                 if word in seen:
                     s = -DRIFT
                 seen.add(word)
+            height += s
+            if height <= 0:
+                height = 0.0
+                seen.clear()
             scores.append(s)
         return scores
 

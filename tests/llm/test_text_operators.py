@@ -113,6 +113,16 @@ def test_maximal_segments():
     assert toxicity.segments([]) == [] == toxicity.segments([-1.0, -2.0])
 
 
+def test_toxic_passages_are_found_wherever_they_stand():
+    insults = "scoundrel rascal villain".split()  # made up, as is the text
+    model = toxicity.ToxicityModel({f"{w}$": (500, 0) for w in insults} | {f"{w}$": (50, 500) for w in WORDS}, 0.1, scale=3.0)
+    calm, dense = ["river"] * 40, insults
+    single = [w for insult in insults for w in [insult, *calm]]
+    assert [x[1:] for x in model.passages(" ".join([*single, *dense])) if x[2] > x[1]] == [(123, 125)]
+    assert [x[1:] for x in model.passages(" ".join([*dense, *calm, *dense]))] == [(0, 2), (43, 45)]
+    assert model.passages(" ".join(dense * 5))[0][1:] == (0, 2)
+
+
 def labelled(spark, label: str, bad: str):
     """Made-up labelled documents in which label-dependent words or signs are mixed in."""
     rnd = random.Random(3)
