@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 PRIOR_STRENGTH = 5.0  # documents that a prior counts for
 DRIFT = 0.7
 EDGES = ".,;:!?\"'()[]"
+STEP = 0.001  # to which word scores are rounded when they are counted
 REMEMBERED = 300_000  # word scores a task keeps at hand; others are computed again
 
 
@@ -140,12 +142,29 @@ def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _scale(scores: np.ndarray) -> float:
+def score_counts(documents: DataFrame, load: Callable[[], ToxicityModel]) -> pd.DataFrame:
+    """How often each word score occurs in the texts: value, in steps of STEP, and n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = load(), Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                values, n = np.unique(np.rint(np.array(own.text_scores(text.as_py())) / STEP).astype(np.int64), return_counts=True)
+                for v, k in zip(values.tolist(), n.tolist()):
+                    held[v] += k
+        yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (held.keys(), held.values())], ["value", "n"])
+
+    counts = documents.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    table = counts.orderBy("value").toPandas()  # few rows, as log-odds lie close together
+    return table.assign(value=table["value"] * STEP)
+
+
+def _scale(scores: np.ndarray, weights: np.ndarray) -> float:
     """The L > 0 with mean(exp(L * score)) = 1, for scores of negative mean."""
     low, high = 0.0, 10.0
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (low, middle) if np.exp(middle * scores).mean() > 1 else (middle, high)
+        low, high = (low, middle) if np.average(np.exp(middle * scores), weights=weights) > 1 else (middle, high)
     return max(low, 0.05)
 
 
@@ -181,15 +200,9 @@ def fit(documents: DataFrame, labels: DataFrame, usable, *, at_most: int = 20_00
         return model
 
     load = _shared(documents.sparkSession, model)
-
-    def clean_scores():
-        own = load()
-        return lambda texts: [[own.text_scores(t)[:2000] for t in texts]]
-
-    field_ = [T.StructField("scores", T.ArrayType(T.DoubleType()))]
-    clean = add_text_columns(rest.filter("label = 0").limit(500), field_, clean_scores, keep=[]).toPandas()["scores"]
-    scores = np.concatenate([*clean, [-DRIFT, 0.1]])
-    model.scale = _scale(scores - max(0.0, scores.mean() + 0.1))
+    clean = score_counts(rest.filter("label = 0"), load)
+    scores, weights = np.r_[clean["value"], -DRIFT, 0.1], np.r_[clean["n"], 1, 1]
+    model.scale = _scale(scores - max(0.0, np.average(scores, weights=weights) + 0.1), weights)
     load = _shared(documents.sparkSession, model)
 
     def features():

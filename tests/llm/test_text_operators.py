@@ -123,6 +123,13 @@ def test_toxic_passages_are_found_wherever_they_stand():
     assert model.passages(" ".join(dense * 5))[0][1:] == (0, 2)
 
 
+def test_chance_scale_reads_whole_texts(spark):
+    model = toxicity.ToxicityModel({"river$": (0, 500), "rascal$": (500, 0)}, 0.1)
+    texts = ["river " * 3000 + "rascal " * 10] * 600  # made up
+    counts = toxicity.score_counts(spark.createDataFrame([(t,) for t in texts], "text string"), lambda: model)
+    assert counts["n"].tolist() == [600 * 3000, 600 * 9, 600]
+
+
 def labelled(spark, label: str, bad: str):
     """Made-up labelled documents in which label-dependent words or signs are mixed in."""
     rnd = random.Random(3)
