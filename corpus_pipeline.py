@@ -44,10 +44,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every near-duplicate group, and of rows with that id one."""
-    groups = simhash.group(docs)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of every near-duplicate group: the one with the least id, or without any id the least text hash."""
+    # Ids can be missing or shared by different texts, so a row is known by its id and text.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text")))
+    groups = simhash.group(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = groups.select(F.col("component_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def shared_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

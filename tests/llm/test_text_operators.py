@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
@@ -304,6 +305,15 @@ def test_pipeline_stages_keep_columns_and_clean_text(spark, documents, tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).columns[-2:] == ["sequence_id", "offset"]
 
 
+def test_one_row_of_every_near_duplicate_group_stays(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (prose(i, 80) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, d), (1, c)]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(None, a), (None, b), (1, c), (1, d)])
+
+
 def test_each_row_meets_the_facts_of_its_language_once(spark):
     rows = spark.range(1000).selectExpr("id", "if(id < 990, 'en', 'xx') as language")
     facts = spark.createDataFrame([("en", 1.5), ("de", 2.5)], "language string, middle double")
