@@ -9,6 +9,7 @@ Each module holds one operator with a general interface and a query function
 - `main_text`         article text of web pages by tag-path ratios
 - `grouped_packing`   sequence packing by linear grouping
 - `bpe_automaton`     byte-pair encoding with a compiled automaton
+- `piece_encoding`    exact encoding with merge-type piece vocabularies
 - `spot_signatures`   document fingerprints from stop-word anchored chains
 - `simhash`           near-duplicate groups by Hamming distance
 - `compression_quality` quality scores from compression dictionaries
