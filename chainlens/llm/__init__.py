@@ -10,6 +10,8 @@ Each module holds one operator with a general interface and a query function
 - `grouped_packing`   sequence packing by linear grouping
 - `bpe_automaton`     byte-pair encoding with a compiled automaton
 - `piece_encoding`    exact encoding with merge-type piece vocabularies
+- `conversation_trie` shared beginnings of conversations
+- `hard_negatives`    hard negatives for contrastive training
 - `spot_signatures`   document fingerprints from stop-word anchored chains
 - `simhash`           near-duplicate groups by Hamming distance
 - `compression_quality` quality scores from compression dictionaries
