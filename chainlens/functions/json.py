@@ -1,7 +1,6 @@
 """Type checks and typed reads on parsed JSON (VARIANT) values.
 
-Landed bodies are parsed once with `try_parse_json`; malformed text becomes
-NULL.  The helpers below test the JSON type of a value the way a strict
+Landed bodies are parsed once, as whole documents; malformed text becomes NULL.  The helpers below test the JSON type of a value the way a strict
 decoder would: a number written as text is not a number, and an integer is
 a JSON number without fraction or exponent.
 """
@@ -12,23 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse(text: Column | str) -> Column:
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+def documents(text: Column | str) -> Column:
+    """The JSON value of a text as an array of one; empty when the text is anything but one value.
 
+    The parser stops after the first value, so the text is put into an object,
+    before a key that follows from its hash.  Text behind the value then breaks the
+    object, hides that key or brings further ones.  One parse settles it all.
+    """
+    body = F.col(text) if isinstance(text, str) else text
+    end = F.concat(F.lit("end "), F.xxhash64(body).cast("string"))
+    held = as_map(F.try_parse_json(F.concat(F.lit('{"":'), body, F.lit(',"'), end, F.lit('":0}'))))
+    alone = F.filter(F.array(held), lambda m: (F.size(m) == 2) & F.map_contains_key(m, end))
+    return F.transform(alone, lambda m: F.try_element_at(m, F.lit("")))
 
-def parse_whole(text: Column) -> Column:
-    """Like `parse`, but NULL also when anything follows the JSON value."""
-    return F.when(is_document(text), F.try_parse_json(text))
 
+def parse(text: Column | str) -> Column:
+    """The text's JSON value; NULL when it is not exactly one, with white space around it at most."""
+    return F.get(documents(text), F.lit(0))
 
-def is_document(text: Column) -> Column:
-    """Whether a text is exactly one JSON value, with white space around it at most.
 
-    The parser stops after the first value, so the text is put into an array
-    and into an object: whatever follows the value breaks at least one of them.
-    """
-    listed, named = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"":'), text, F.lit("}"))
-    return F.try_parse_json(listed).isNotNull() & F.try_parse_json(named).isNotNull()
+def is_document(text: Column | str) -> Column:
+    """Whether a text is exactly one JSON value."""
+    return F.size(documents(text)) == 1
 
 
 def kind(v: Column) -> Column:
@@ -45,8 +49,7 @@ def is_array(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    k = kind(v)
-    return F.coalesce(k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL"), F.lit(False))
+    return F.coalesce(F.left(kind(v), F.lit(3)).isin("BIG", "DOU", "FLO", "DEC"), F.lit(False))  # BIGINT to DECIMAL(p,s)
 
 
 def is_integer(v: Column) -> Column:

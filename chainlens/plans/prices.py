@@ -18,13 +18,15 @@ HOUR_S = 3_600
 
 
 def distinct_points(ticks: DataFrame) -> DataFrame:
-    """One point per (coin, currency, ts): the price of the copy with the lowest response_id.
+    """One point per (coin, currency, ts): the price from the lowest response_id, there the first in its list.
 
     Overlapping responses repeat points (with the same price); reducing them
     first bounds the number of points per coin and hour by the source's time
     resolution.  The reduction is a hash aggregate with map-side combining.
     """
-    return ticks.groupBy("coin", "currency", "ts").agg(F.min_by("price", "response_id").alias("price"))
+    # One number orders the copies, since a struct would turn the hash aggregate into a sort.
+    place = F.col("response_id").cast("decimal(20,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("seq")
+    return ticks.groupBy("coin", "currency", "ts").agg(F.min_by("price", place).alias("price"))
 
 
 def attach_baseline(

@@ -40,12 +40,6 @@ RECORD_SCHEMA = StructType(
 RECORD_ID = ("topic", "partition", "offset")
 
 
-def snapshot_schema(coins: Sequence[str] = ("bitcoin", "ethereum"), currency: str = "usd", price_type: str = "float") -> str:
-    """DDL of a price snapshot: per coin, the current and the 24-hour-old price."""
-    inner = f"{currency}: {price_type}, {currency}_yesterday: {price_type}"
-    return "struct<" + ", ".join(f"`{c}`: struct<{inner}>" for c in coins) + ">"
-
-
 def read_topic(spark: SparkSession, source: dict, stream: bool = False) -> DataFrame:
     """Read records from a topic.
 
@@ -70,32 +64,27 @@ def read_topic(spark: SparkSession, source: dict, stream: bool = False) -> DataF
     return r.load(source["path"])
 
 
+BARE_NAN = "\0NaN"  # stands for a NaN without quotes while a message is parsed
+
+
 def parse_message(records: DataFrame, coins: Sequence[str], currency: str, price_type: str) -> DataFrame:
     """Add `_json`, the message as a variant (NULL if malformed), and `_data`, its prices.
 
     Producers write NaN without quotes, which JSON has no word for; it counts as
     a number.  Text in place of a number does not, even if it reads "NaN".
     """
-    text = F.col("value").cast("string")
-    plain = F.regexp_replace(text, r"(:\s*)NaN(?=\s*[,}])", "$1null")
-    parsed = records.withColumn("_json", J.parse_whole(plain)).withColumn(
-        "_data", F.from_json(text, snapshot_schema(coins, currency, price_type))
-    )
-    message = F.struct(
-        *[
-            F.struct(
-                *[
-                    F.when(
-                        F.col("_json").isNotNull() & ~J.is_string(J.field(F.col("_json"), f"$['{c}']['{f}']")),
-                        F.col("_data").getField(c).getField(f),
-                    ).alias(f)
-                    for f in (currency, f"{currency}_yesterday")
-                ]
-            ).alias(c)
-            for c in coins
-        ]
-    )
-    return parsed.withColumn("_data", message)
+    text = F.regexp_replace(F.col("value").cast("string"), r"(:\s*)NaN(?=\s*[,}])", '$1"\\\\u0000NaN"')
+
+    names = (currency, f"{currency}_yesterday")
+    found = F.array(*[J.field(F.col("_json"), f"$['{c}']['{n}']") for c in coins for n in names])
+
+    def price(value: Column) -> Column:
+        bare = F.try_variant_get(value, "$", "string") == BARE_NAN
+        return F.when(bare, float("nan")).otherwise(J.number(value)).cast(price_type)
+
+    read = records.withColumn("_text", text).withColumn("_json", J.parse("_text")).withColumn("_data", F.transform(found, price)).drop("_text")
+    each = [F.struct(*[F.col("_data")[i * len(names) + k].alias(n) for k, n in enumerate(names)]).alias(c) for i, c in enumerate(coins)]
+    return read.withColumn("_data", F.struct(*each))
 
 
 def decode_snapshots(

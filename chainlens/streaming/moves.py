@@ -22,7 +22,7 @@ from ..sources import prices as P
 from .jobs import landed_stream, replay_partitions, start_batches
 
 QUOTES = "poll_id bigint, coin string, currency string, ts timestamp, price double, day date"
-POINTS = "response_id bigint, coin string, currency string, ts timestamp, price double, day date"
+POINTS = "response_id bigint, seq int, coin string, currency string, ts timestamp, price double, day date"
 RUNS = (
     "coin string, side string, poll_id bigint, started_at timestamp, last_at timestamp, n_quotes bigint, "
     "high double, low double, day date"
@@ -78,7 +78,7 @@ def start_move_job(spot: DataFrame, history: DataFrame, folder: str, checkpoint:
         batch.persist()
         try:
             quotes = P.spot_quotes(batch.filter("_table = 'spot'")).select("poll_id", "coin", "currency", "ts", "price")
-            points = P.history_points(batch.filter("_table = 'history'")).select("response_id", "coin", "currency", "ts", "price")
+            points = P.history_points(batch.filter("_table = 'history'")).select("response_id", "seq", "coin", "currency", "ts", "price")
             new_quotes, new_points = land(quotes, "quotes", batch_id), land(points, "points", batch_id)
         finally:
             batch.unpersist()
