@@ -40,6 +40,33 @@ FROM b GROUP BY poll_id
 """
 )
 
+# Every version of each snapshot: its prices as known at the poll and at each later response that changes one.
+SNAPSHOT_REVISIONS_SQL = (
+    "WITH ticks AS (" + HISTORY_TICKS_SQL + "), s AS (" + STREAM_SNAPSHOTS_SQL + r"""),
+h AS (SELECT DISTINCT response_id, fetched_at FROM history_responses),
+tk AS (SELECT coin, price, response_id, seq, epoch_ms(ts) AS ms, h.fetched_at AS known_at
+       FROM ticks JOIN h USING (response_id) WHERE currency = 'usd'),
+near AS (
+  SELECT poll_id, coin, price, response_id, seq, ms, greatest(known_at, s.fetched_at) AS known_at FROM s JOIN tk
+  ON coin IN ('bitcoin', 'ethereum') AND ms - (CAST(epoch(date_trunc('second', s.fetched_at)) AS BIGINT) - 86400) * 1000 BETWEEN 0 AND 3600000
+),
+moments AS (SELECT poll_id, fetched_at AS since FROM s UNION SELECT poll_id, known_at FROM near),
+known AS (
+  SELECT m.poll_id, m.since,
+    arg_min(price, (ms, response_id, seq)) FILTER (WHERE coin = 'bitcoin') AS b,
+    arg_min(price, (ms, response_id, seq)) FILTER (WHERE coin = 'ethereum') AS e
+  FROM moments m LEFT JOIN near n ON n.poll_id = m.poll_id AND n.known_at <= m.since GROUP BY ALL
+),
+turns AS (
+  SELECT *, lag(since) OVER w IS NOT NULL AND b IS NOT DISTINCT FROM lag(b) OVER w AND e IS NOT DISTINCT FROM lag(e) OVER w AS same
+  FROM known WINDOW w AS (PARTITION BY poll_id ORDER BY since)
+)
+SELECT poll_id, CAST(row_number() OVER w AS INT) AS version, since AS valid_from, lead(since) OVER w AS valid_to,
+       bitcoin_usd, b AS bitcoin_usd_yesterday, ethereum_usd, e AS ethereum_usd_yesterday
+FROM turns JOIN s USING (poll_id) WHERE NOT same WINDOW w AS (PARTITION BY poll_id ORDER BY since)
+"""
+)
+
 # Indicators of each snapshot after rounding its four prices to 32-bit floats.
 POLL_INDICATORS_SQL = (
     "WITH s AS (" + STREAM_SNAPSHOTS_SQL + r"""),

@@ -73,15 +73,16 @@ def spot_quotes(
     return r.dropDuplicates(["poll_id", "coin", "currency"]) if dedupe else r
 
 
-def history_points(responses: DataFrame) -> DataFrame:
+def history_points(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """All well-formed points of successful history responses (copies included).
 
     A point is an element [ms, price] with integer ms and numeric price.
-    Columns: response_id, seq, coin, currency, ts, price.
+    Columns: response_id, seq, coin, currency, ts, price and those of the
+    response that `keep` names.
     """
     ok = spread(responses.filter(F.col("status_code") == 200), "response_id")
     arr = J.as_array(J.field(J.parse("body"), "$.prices"))
-    pts = ok.select("response_id", "coin", "currency", F.posexplode(arr).alias("seq", "_e"))
+    pts = ok.select("response_id", "coin", "currency", *keep, F.posexplode(arr).alias("seq", "_e"))
     ms = J.integer(J.field(F.col("_e"), "$[0]"))
     price = J.number(J.field(F.col("_e"), "$[1]"))
     pts = pts.select(
@@ -91,6 +92,7 @@ def history_points(responses: DataFrame) -> DataFrame:
         "currency",
         F.timestamp_millis(ms).alias("ts"),
         price.alias("price"),
+        *keep,
     )
     return pts.filter(F.col("ts").isNotNull() & F.col("price").isNotNull())
 

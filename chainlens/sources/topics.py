@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -38,6 +39,23 @@ RECORD_SCHEMA = StructType(
 )
 
 RECORD_ID = ("topic", "partition", "offset")
+HEADERS = StructField("headers", ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())])))
+
+
+def headers(**values: Column) -> Column:
+    """Record headers as Kafka takes them, each value as text."""
+    return F.array(*[F.struct(F.lit(k).alias("key"), F.encode(v.cast("string"), "UTF-8").alias("value")) for k, v in values.items()])
+
+
+def header(name: str) -> Column:
+    """A whole number from the record's headers, NULL without such a header."""
+    found = F.get(F.filter("headers", lambda h: h.getField("key") == name), F.lit(0))
+    return found.getField("value").cast("string").try_cast("bigint")
+
+
+def at_own_time(records: DataFrame) -> DataFrame:
+    """Stamp records with the `time` header (microseconds), since a broker stamps them with the time of sending."""
+    return records.withColumn("timestamp", F.coalesce(F.timestamp_micros(header("time")), F.col("timestamp")))
 
 
 def read_topic(spark: SparkSession, source: dict, stream: bool = False) -> DataFrame:
@@ -45,18 +63,26 @@ def read_topic(spark: SparkSession, source: dict, stream: bool = False) -> DataF
 
     `source` is {"format": "kafka", "options": {...}} for a Kafka topic, or
     {"format": "parquet", "path": folder, "glob": optional file pattern} for
-    landed records.
+    landed records.  With `"headers": True`, records keep their headers, and
+    those with a `time` header are stamped with it.
     """
+    if source.get("headers"):
+        return at_own_time(_read(spark, source, stream))
+    return _read(spark, source, stream)
+
+
+def _read(spark: SparkSession, source: dict, stream: bool) -> DataFrame:
     fmt = source.get("format", "parquet")
     reader = spark.readStream if stream else spark.read
     if fmt == "kafka":
         r = reader.format("kafka")
         for k, v in source.get("options", {}).items():
             r = r.option(k, v)
-        return r.load()
+        return r.option("includeHeaders", bool(source.get("headers"))).load()
     r = reader.format(fmt)
+    if stream or source.get("headers"):
+        r = r.schema(StructType([*RECORD_SCHEMA, HEADERS]) if source.get("headers") else RECORD_SCHEMA)
     if stream:
-        r = r.schema(RECORD_SCHEMA)
         if source.get("max_files"):
             r = r.option("maxFilesPerTrigger", source["max_files"])
     if source.get("glob"):
@@ -163,7 +189,7 @@ def write_topic(records: DataFrame, sink: dict, batch_id: int | None = None) ->
     """
     fmt = sink.get("format", "parquet")
     if fmt == "kafka":
-        w = records.select("key", "value").write.format("kafka")
+        w = records.select("key", "value", *[c for c in ("headers",) if c in records.columns]).write.format("kafka")
         for k, v in sink.get("options", {}).items():
             w = w.option(k, v)
         w.mode("append").save()

@@ -12,12 +12,11 @@ from ..functions import indicators as I
 from ..plans import health as H
 from ..plans import mempool as MP
 from ..plans.collectors import JSON_SOURCES, REJECT_SCHEMA, quarantine, rejected
-from ..plans.snapshots import build_snapshots, snapshot_records
 from ..plans.topic import RECORD_ORDER, indicators_from_records
 from ..session import load_table, run_folder, shared_root, table_path, use_utc
 from ..sources import mempool as M
 from ..sources import prices as P
-from ..sources.topics import RECORD_ID, current_total, decode_snapshots, write_topic
+from ..sources.topics import RECORD_ID, current_total, decode_snapshots
 
 INDICATOR_SCHEMA = (
     "partition int, offset bigint, timestamp timestamp, btc_diff float, btc_performance double, "
@@ -103,6 +102,14 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def land_by_day(rows: DataFrame, time: str, folder: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows by the day of `time` and read them back; a repeated batch replaces its own."""
+    dated = rows.withColumn("day", F.to_date(time)).filter("day is not null")
+    path = f"{folder}/batch={batch_id}"
+    dated.write.mode("overwrite").partitionBy("day").parquet(path)
+    return rows.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 # Price topic to indicator messages and the per-batch total.
 def start_indicator_job(records: DataFrame, indicators_path: str, metrics_path: str, checkpoint: str,
                         trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
@@ -186,43 +193,6 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
     return spark.read.parquet(f"{root}/gauges")
 
 
-# Spot polls to snapshot messages.
-def start_snapshot_job(spot: DataFrame, history: Callable[[], DataFrame], sink: dict, snapshots_path: str, checkpoint: str,
-                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Each new poll becomes one snapshot message on the price topic (see `write_topic`).
-
-    Polls are de-duplicated across batches; each batch joins its polls with
-    the history table for the 24-hour baselines.  `history` is called for every
-    batch, so responses that land while the job runs are seen.
-    """
-    polls = dedupe(spot, ["poll_id"])
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        snaps = build_snapshots(batch, history()).persist()
-        try:
-            _overwrite(snaps, _batch_path(snapshots_path, batch_id))
-            write_topic(snapshot_records(snaps), sink, batch_id)
-        finally:
-            snaps.unpersist()
-
-    return start_batches(polls, checkpoint, run, trigger=trigger, state_partitions=state_partitions)
-
-
-def stream_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Run the snapshot job over landed spot responses; return the written snapshots."""
-    root = folder or run_folder(spark, "stream_snapshots")
-    q = start_snapshot_job(
-        landed_stream(spark, tables_dir, "spot_responses", max_files),
-        lambda: load_table(spark, tables_dir, "history_responses"),
-        {"path": f"{root}/messages"}, f"{root}/snapshots", f"{root}/checkpoint",
-        state_partitions=replay_partitions(spark),
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/snapshots").select(
-        "poll_id", "fetched_at", "bitcoin_usd", "bitcoin_usd_yesterday", "ethereum_usd", "ethereum_usd_yesterday"
-    )
-
-
 # Producer health counters.
 def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
     """Long streaming aggregate (instance, run_id, metric, value) of counters and summaries."""

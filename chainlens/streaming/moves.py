@@ -19,7 +19,7 @@ from ..operators.sequence import previous_value, running_total
 from ..plans.prices import DAY_S, HOUR_S, attach_baseline, change_columns
 from ..session import run_folder
 from ..sources import prices as P
-from .jobs import landed_stream, replay_partitions, start_batches
+from .jobs import land_by_day, landed_stream, replay_partitions, start_batches
 
 QUOTES = "poll_id bigint, coin string, currency string, ts timestamp, price double, day date"
 POINTS = "response_id bigint, seq int, coin string, currency string, ts timestamp, price double, day date"
@@ -66,20 +66,15 @@ def start_move_job(spot: DataFrame, history: DataFrame, folder: str, checkpoint:
     """Keep the day runs under `folder` current with new polls and history responses."""
     both = spot.withColumn("_table", F.lit("spot")).unionByName(history.withColumn("_table", F.lit("history")), allowMissingColumns=True)
 
-    def land(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Write a batch's rows by day; a repeated batch replaces its own."""
-        dated = rows.filter("currency = 'usd' and ts is not null").withColumn("day", F.to_date("ts"))
-        path = f"{folder}/{name}/batch={batch_id}"
-        dated.write.mode("overwrite").partitionBy("day").parquet(path)
-        return rows.sparkSession.read.schema(dated.schema).parquet(path)
-
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             quotes = P.spot_quotes(batch.filter("_table = 'spot'")).select("poll_id", "coin", "currency", "ts", "price")
             points = P.history_points(batch.filter("_table = 'history'")).select("response_id", "seq", "coin", "currency", "ts", "price")
-            new_quotes, new_points = land(quotes, "quotes", batch_id), land(points, "points", batch_id)
+            new_quotes, new_points = (
+                land_by_day(rows.filter("currency = 'usd'"), "ts", f"{folder}/{name}", batch_id) for rows, name in ((quotes, "quotes"), (points, "points"))
+            )
         finally:
             batch.unpersist()
         # A point serves quotes from 23 hours after it to a second more than 24, since quote times are floored.

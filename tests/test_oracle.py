@@ -6,6 +6,7 @@ import pytest
 from chainlens.plans import bitcoin, bitcoin_sql, collectors, collectors_sql, health, health_sql, history, history_sql
 from chainlens.plans import mempool, mempool_sql, prices, prices_sql, snapshots, snapshots_sql, topic, topic_sql
 from chainlens.streaming import jobs, monitor, moves
+from chainlens.streaming import snapshots as live_snapshots
 
 from .compare import assert_same_rows, duck
 from .conftest import data_dir
@@ -24,7 +25,8 @@ CASES = [
     (prices.price_trend_fit, prices_sql.PRICE_TREND_FIT_SQL, ["coin", "day"]),
     (prices.coin_return_correlation, prices_sql.COIN_RETURN_CORRELATION_SQL, ["coin_a", "coin_b"]),
     (jobs.stream_latest_quotes, prices_sql.STREAM_LATEST_QUOTES_SQL, ["coin", "currency"]),
-    (jobs.stream_snapshots, snapshots_sql.STREAM_SNAPSHOTS_SQL, ["poll_id"]),
+    (live_snapshots.stream_snapshots, snapshots_sql.STREAM_SNAPSHOTS_SQL, ["poll_id"]),
+    (live_snapshots.snapshot_revisions, snapshots_sql.SNAPSHOT_REVISIONS_SQL, ["poll_id", "version"]),
     (snapshots.poll_indicators, snapshots_sql.POLL_INDICATORS_SQL, ["poll_id"]),
     (jobs.stream_indicators, topic_sql.STREAM_INDICATORS_SQL, ["partition", "offset"]),
     (topic.indicator_backfill, topic_sql.INDICATOR_BACKFILL_SQL, ["partition", "offset"]),

@@ -5,10 +5,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from chainlens.plans import health, mempool, snapshots, topic
 from chainlens.streaming import jobs
+from chainlens.streaming import snapshots as live_snapshots
 
 from .compare import assert_same_rows
 from .conftest import data_dir
@@ -44,9 +44,9 @@ def test_snapshot_stream_writes_each_poll_once(spark, scratch):
     tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     land_in_pieces(src, tables, "spot_responses", 4, 2)
     os.symlink(os.path.join(src, "history_responses.parquet"), os.path.join(tables, "history_responses.parquet"))
-    jobs.stream_snapshots(spark, tables, folder=out, max_files=1)
+    live_snapshots.stream_snapshots(spark, tables, folder=out, max_files=1)
     land_in_pieces(src, tables, "spot_responses", 4, 4)
-    got = jobs.stream_snapshots(spark, tables, folder=out, max_files=1).toPandas()
+    got = live_snapshots.stream_snapshots(spark, tables, folder=out, max_files=1).toPandas()
     want = snapshots.stream_snapshots_batch(spark, src).toPandas()
     assert got.poll_id.is_unique
     assert_same_rows(got, want, ["poll_id"])
@@ -173,27 +173,25 @@ def test_late_up_sample_withdraws_an_alert(spark, scratch):
     assert health.target_down_alerts_batch(spark, tables).count() == 0
 
 
-def test_running_snapshot_job_sees_new_history(spark, scratch):
-    """History that lands after the job's first batch gives the later polls their baselines."""
+def test_running_snapshot_job_corrects_earlier_polls(spark, scratch):
+    """History that lands after the job's first batch reaches the polls already sent, too."""
     src = data_dir("sf0.001")
     tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "job")
     land_in_pieces(src, tables, "spot_responses", 2, 1)
     land_in_pieces(src, tables, "history_responses", 50, 1)
-    query = jobs.start_snapshot_job(
-        jobs.landed_stream(spark, tables, "spot_responses"),
-        lambda: jobs.load_table(spark, tables, "history_responses"),
-        {"path": f"{out}/messages"}, f"{out}/snapshots", f"{out}/checkpoint", trigger={"processingTime": "1 second"}, state_partitions=2,
+    query = live_snapshots.start_snapshot_job(
+        jobs.landed_stream(spark, tables, "spot_responses"), jobs.landed_stream(spark, tables, "history_responses"),
+        {"path": f"{out}/messages"}, out, f"{out}/checkpoint", trigger={"processingTime": "1 second"}, state_partitions=2,
     )
     try:
         query.processAllAvailable()
-        first = spark.read.parquet(f"{out}/snapshots").select("poll_id")
-        seen = {r.poll_id for r in first.collect()}
+        first = live_snapshots.published(spark, out).filter("valid_to is null").toPandas()
         land_in_pieces(src, tables, "history_responses", 50, 50)
         land_in_pieces(src, tables, "spot_responses", 2, 2)
         query.processAllAvailable()
     finally:
         query.stop()
-    later = spark.read.parquet(f"{out}/snapshots").filter(~F.col("poll_id").isin(seen)).toPandas()
-    want = snapshots.stream_snapshots_batch(spark, src).filter(~F.col("poll_id").isin(seen)).toPandas()
-    assert len(want) > 0 and want.bitcoin_usd_yesterday.notna().any()
-    assert_same_rows(later[want.columns], want, ["poll_id"])
+    got = live_snapshots.published(spark, out).filter("valid_to is null").toPandas()
+    want = snapshots.stream_snapshots_batch(spark, src).toPandas()
+    assert 0 < len(first) < len(want) and first.bitcoin_usd_yesterday.notna().sum() < want.bitcoin_usd_yesterday.notna().sum()
+    assert_same_rows(got[want.columns], want, ["poll_id"])
