@@ -10,8 +10,9 @@ with the same anchor form a run, and runs are compared by anchor.
 
 - An anchor with a single run has no repeats.
 - Runs that are equal, as in copies of a text, are repeats throughout.
-- Different runs of an anchor are searched for common windows.  Their texts are
-  cut into shards; each shard is sorted into a Burrows-Wheeler transform, with
+- Different runs of an anchor are searched for common windows, but for those that
+  differ from all others both right before and right behind the anchor.  Their texts
+  are cut into shards; each shard is sorted into a Burrows-Wheeler transform, with
   50-byte blocks for symbols, and the transforms are merged: starting from all
   shards one after another, each round reads the transforms in the present
   interleave and sorts their symbols, which refines the interleave by one
@@ -28,6 +29,7 @@ text shorter than a window keeps everything.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,14 +47,15 @@ ANCHOR = 32  # a power of two
 BLOCK = 50  # WINDOW is a multiple
 ROUNDS = WINDOW // BLOCK
 CHUNK = 1 << 22  # bytes of a text whose anchors are computed at once
-SHARD = 1 << 19
-TOGETHER = 1 << 21  # bytes of runs that are searched together; an anchor with more is split by window
+SHARD = 1 << 17
+TOGETHER = 1 << 19  # bytes of runs that are searched together; an anchor with more is split by window
 ROWS_AT_ONCE = 20_000
+BESIDE = (WINDOW - ANCHOR) // 2  # a window has at least this many bytes before or behind its anchor
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def runs(data: bytes) -> Iterator[tuple[int, int, int]]:
-    """Runs of window starts that share an anchor: (anchor, first start, number)."""
+def runs(data: bytes) -> Iterator[tuple[int, int, int, int]]:
+    """Runs of window starts that share an anchor: (anchor, first start, number, bytes from there to the anchor)."""
     keys = WINDOW - ANCHOR + 1  # anchors to choose from in a window
     for at in range(0, len(data) - WINDOW + 1, CHUNK):
         part = np.frombuffer(data, np.uint8, min(CHUNK + WINDOW - 1, len(data) - at), at)
@@ -72,7 +75,8 @@ def runs(data: bytes) -> Iterator[tuple[int, int, int]]:
             size += step
         first = np.flatnonzero(np.r_[True, value[1:] != value[:-1]])
         number = np.diff(np.r_[first, len(value)])
-        yield from zip((value[first] >> np.uint64(24)).tolist(), (first + at).tolist(), number.tolist())
+        ahead = (value[first] & np.uint64(0xFFFFFF)).astype(np.int64) - first
+        yield from zip((value[first] >> np.uint64(24)).tolist(), (first + at).tolist(), number.tolist(), ahead.tolist())
 
 
 def _ranks(values: np.ndarray) -> np.ndarray:
@@ -143,27 +147,27 @@ def covered(starts: np.ndarray) -> list[tuple[int, int]]:
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for all equal runs of a thousand texts, so that copies hardly multiply what is shuffled."""
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+    kinds = (*[pa.int64()] * 4, pa.list_(pa.int64()), pa.list_(pa.int64()))
     for batch in batches:
         for first in range(0, batch.num_rows, 1000):
-            places: dict[tuple[int, int, int], tuple[list[int], list[int]]] = {}
+            places: dict[tuple[int, int, int, int], tuple[list[int], list[int]]] = {}
             part = batch.slice(first, 1000)
             for row, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 data = encoded(text)
-                for anchor, start, number in runs(data):
+                for anchor, start, number, ahead in runs(data):
                     digest = xxhash.xxh3_64_intdigest(data[start : start + number + WINDOW - 1])
-                    rows, starts = places.setdefault((anchor, digest - (1 << 63), number), ([], []))
+                    rows, starts = places.setdefault((anchor, digest - (1 << 63), number, ahead), ([], []))
                     rows.append(row)
                     starts.append(start)
             if places:
                 columns = [*zip(*places), *zip(*places.values())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "run", "number", "rows", "starts"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "run", "number", "ahead", "rows", "starts"])
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each wanted run, or for a large anchor a row without text for each of its windows."""
-    names = ["anchor", "window", "row", "start", "once", "data"]
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+    names = ["anchor", "window", "row", "start", "once", "ahead", "data"]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary())
 
     def made(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -176,9 +180,9 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 anchor, start, number, once = w["anchor"], w["start"], w["number"], w["once"]
                 if w["large"]:
                     for i in range(start, start + number):
-                        rows.append((anchor, xxhash.xxh3_64_intdigest(data[i : i + WINDOW]) - (1 << 63), row, i, once, None))
+                        rows.append((anchor, xxhash.xxh3_64_intdigest(data[i : i + WINDOW]) - (1 << 63), row, i, once, None, None))
                 else:
-                    rows.append((anchor, 0, row, start, once, data[start : start + number + WINDOW - 1]))
+                    rows.append((anchor, 0, row, start, once, w["ahead"], data[start : start + number + WINDOW - 1]))
                 if len(rows) >= ROWS_AT_ONCE:
                     yield made(rows)
                     rows = []
@@ -186,9 +190,21 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield made(rows)
 
 
+def may_repeat(runs: list[tuple[int, bytes]]) -> list[bool]:
+    """Whether each of an anchor's runs (bytes to the anchor, text) may share a window with another.
+
+    Equal windows hold the anchor at the same place, so they agree in the `BESIDE`
+    bytes before it or in those behind it.
+    """
+    sides = [(text[ahead - BESIDE : ahead] if ahead >= BESIDE else b"", text[ahead + ANCHOR : ahead + ANCHOR + BESIDE]) for ahead, text in runs]
+    seen = [Counter(s[i] for s in sides if len(s[i]) == BESIDE) for i in (0, 1)]
+    return [seen[0][before] > 1 or seen[1][behind] > 1 for before, behind in sides]
+
+
 def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search the runs of whole anchors together; the input is sorted by anchor and window."""
-    held: list[tuple[int, int, int, bool, bytes]] = []
+    held: list[tuple[int, int, bool, bytes]] = []
+    group: list[tuple[int, int, bool, int, bytes]] = []  # the runs of the present anchor
 
     def found(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in spans], pa.int64()) for i in range(3)], ["row", "from", "to"])
@@ -197,17 +213,24 @@ def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return found(
             [
                 (row, start + a, start + b)
-                for (_, row, start, once, _), windows in zip(held, repeated_windows([h[4] for h in held]))
+                for (row, start, once, _), windows in zip(held, repeated_windows([h[3] for h in held]))
                 if once
                 for a, b in covered(np.flatnonzero(windows))
             ]
         )
 
-    size = 0
+    def close() -> int:
+        """Take over what has to be searched of the anchor just read; returns its bytes."""
+        kept = [(*g[:3], g[4]) for g, wanted in zip(group, may_repeat([g[3:] for g in group])) if wanted]
+        held.extend(kept)
+        group.clear()
+        return sum(len(k[3]) for k in kept)
+
+    present, size = None, 0
     last, first = None, None  # the window read last, and its first place until a second one is seen
     for batch in batches:
         equal = []
-        for anchor, window, row, start, once, data in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, window, row, start, once, ahead, data in zip(*(c.to_pylist() for c in batch.columns)):
             if data is None:
                 place = (row, start, start + WINDOW) if once else None
                 if (anchor, window) == last:
@@ -216,13 +239,17 @@ def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     last, first = (anchor, window), place
                 continue
-            if size > TOGETHER and anchor != held[-1][0]:
-                yield search()
-                held, size = [], 0
-            held.append((anchor, row, start, once, data))
-            size += len(data)
+            if anchor != present:
+                size += close()
+                present = anchor
+                if size > TOGETHER:
+                    yield search()
+                    held.clear()
+                    size = 0
+            group.append((row, start, once, ahead, data))
         if equal:
             yield found(equal)
+    close()
     if held:
         yield search()
 
@@ -238,7 +265,7 @@ def shared_runs(texts: DataFrame) -> DataFrame:
     `differ` tells that the anchor has different runs, `large` that these have
     more text than is searched together.
     """
-    found = texts.mapInArrow(_find_runs, "anchor long, run long, number long, rows array<long>, starts array<long>")
+    found = texts.mapInArrow(_find_runs, "anchor long, run long, number long, ahead long, rows array<long>, starts array<long>")
     anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
     return (
         found.withColumn("copies", F.sum(F.size("rows")).over(run))
@@ -258,18 +285,18 @@ def searched_pieces(texts: DataFrame, shared: DataFrame) -> DataFrame:
         shared.filter("differ")
         .groupBy("anchor", "run")
         .agg(
-            F.min(F.struct(F.get("rows", F.lit(0)).alias("row"), F.get("starts", F.lit(0)).alias("start"), "number")).alias("at"),
+            F.min(F.struct(F.get("rows", F.lit(0)).alias("row"), F.get("starts", F.lit(0)).alias("start"), "number", "ahead")).alias("at"),
             (F.first("copies") == 1).alias("once"),
             F.first("large").alias("large"),
         )
     )
     wanted = one_each.groupBy(F.col("at.row").alias("_row")).agg(
-        F.collect_list(F.struct("anchor", "at.start", "at.number", "once", "large")).alias("wanted")
+        F.collect_list(F.struct("anchor", "at.start", "at.number", "at.ahead", "once", "large")).alias("wanted")
     )
     return (
         texts.join(wanted, "_row")
         .select(F.col("_row").alias("row"), "text", "wanted")
-        .mapInArrow(_cut_runs, "anchor long, window long, row long, start long, once boolean, data binary")
+        .mapInArrow(_cut_runs, "anchor long, window long, row long, start long, once boolean, ahead long, data binary")
     )
 
 
