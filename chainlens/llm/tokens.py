@@ -6,14 +6,17 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # words of byte-level BPE
+LONG_SPACE = 100_000  # white space from here on exceeds what the tokenizer's pattern can track back over
 END = 0  # id that closes every document
 
 
@@ -46,6 +49,37 @@ def id_type(path: str) -> np.dtype:
     return np.dtype("<u2" if max([*tokens.values(), *special.values()]) < 1 << 16 else "<u4")
 
 
+class TextEncoder:
+    """Encodes whole texts with the ids of a byte-level vocabulary file, special tokens included.
+
+    Long white space is one word, up to the last character if text follows; it is cut
+    out by that rule and encoded with the merges, so the ids are those of the library.
+    """
+
+    def __init__(self, tokens: dict[bytes, int], merges: list[tuple[int, int]], special: dict[str, int]) -> None:
+        self.coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=special)
+        self.tokens, self.merges, self.special = tokens, merges, tuple(special)
+        self.long = regex.compile(r"\s{%d,}" % LONG_SPACE)
+
+    @cached_property
+    def automaton(self):
+        from .bpe_automaton import TokenAutomaton  # needs this module itself
+
+        return TokenAutomaton(self.tokens, self.merges)
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) < LONG_SPACE or not self.long.search(text):
+            return self.coder.encode_to_numpy(text, allowed_special="all")
+        parts, done = [], 0
+        for space in self.long.finditer(text):
+            follows = space.end() < len(text) and not text.startswith(self.special, space.end())
+            parts.append(self.coder.encode_to_numpy(text[done : space.start()], allowed_special="all"))
+            done = space.end() - follows
+            parts.append(self.automaton.encode_word(text[space.start() : done].encode()))
+        parts.append(self.coder.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate([np.asarray(p, np.uint32) for p in parts])
+
+
 def token_pieces(documents: DataFrame, path: str, width: int, *, with_ids: bool = False) -> DataFrame:
     """Each document's token ids and the closing END, in pieces of at most `width`.
 
@@ -53,22 +87,21 @@ def token_pieces(documents: DataFrame, path: str, width: int, *, with_ids: bool
     ids_crc32, and with `with_ids` the ids as binary of `id_type`, compressed with
     Zstandard.  A document that is too long is
     cut into full pieces behind a first one that may be shorter, so no id is
-    lost.  A missing text counts as empty and is END alone.
+    lost.  A missing text counts as empty and is END alone.  Repeated rows give
+    repeated pieces.
     """
-    ranks, _, special = read_vocabulary(path)
     stored = id_type(path)
-    vocabulary = documents.sparkSession.sparkContext.broadcast((ranks, special))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, extra = vocabulary.value
-        coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=known, special_tokens=extra)
+        coder = TextEncoder(*vocabulary.value)
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows: list[tuple] = []
                 part = batch.slice(first, 500)
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.append(coder.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
+                    ids = np.append(coder.encode(text or ""), END).astype("<u4")
                     cuts = [0, *range(len(ids) % width or width, len(ids) + 1, width)] if len(ids) > width else [0, len(ids)]
                     for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         piece = ids[a:b]
