@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the queries on gaps and market shares of the price history."""
 
-from .prices_sql import COIN_CHANGE_24H_SQL, QUOTE_BASELINES_SQL
+from .prices_sql import COIN_CHANGE_24H_SQL, QUOTE_BASELINES_SQL, SPOT_QUOTES_SQL
 
 # Hour-long ranges a day before each quote without a baseline, merged; requests are counted by overlap.
 HISTORY_REFETCH_PLAN_SQL = (
@@ -58,3 +58,42 @@ SELECT coin, arg_min(poll_id, (ts, poll_id)) AS poll_id, side AS direction, min(
 FROM r WHERE side <> 'calm' GROUP BY coin, side, run
 """
 )
+
+# Each 24-hour change in US dollars against the move to the first quote 24 to 25 hours later.
+INDICATOR_BACKTEST_SQL = (
+    "WITH c AS (" + COIN_CHANGE_24H_SQL + "), q AS (" + SPOT_QUOTES_SQL + r"""),
+m AS (
+  SELECT c.coin, c.performance AS p, arg_min(q.price, (q.ts, q.poll_id)) / any_value(c.price) - 1 AS o
+  FROM c JOIN q ON q.coin = c.coin AND q.currency = 'usd' AND q.ts BETWEEN c.ts + INTERVAL 24 HOUR AND c.ts + INTERVAL 25 HOUR
+  WHERE c.currency = 'usd' AND c.price > 0 AND c.performance IS NOT NULL GROUP BY c.coin, c.poll_id, c.performance
+)
+SELECT coin, count(*) AS n, CASE WHEN min(p) < max(p) AND min(o) < max(o) THEN corr(p, o) END AS correlation,
+       avg(CASE WHEN p > 0 AND o > 0 OR p < 0 AND o < 0 THEN 1.0 ELSE 0 END) AS hit_rate,
+       avg(o) FILTER (WHERE p > 0) AS outcome_after_rise, avg(o) FILTER (WHERE p < 0) AS outcome_after_fall
+FROM m GROUP BY coin
+"""
+)
+
+# Every time with a point in any array of any response; each value from the lowest response that has one.
+MARKET_HISTORY_SQL = r"""
+WITH h AS (
+  SELECT response_id, any_value(coin) AS coin, any_value(currency) AS currency, any_value(body) AS body
+  FROM history_responses WHERE status_code = 200 AND json_valid(body) GROUP BY response_id
+),
+a AS (
+  SELECT response_id, coin, currency, name, json_extract(json_extract(body, '$.' || name), '$[*]') AS list
+  FROM h, (VALUES ('prices'), ('market_caps'), ('total_volumes')) AS n(name) WHERE json_type(body) = 'OBJECT'
+),
+e AS (SELECT * EXCLUDE list, unnest(list) AS el, generate_subscripts(list, 1) AS seq FROM a),
+p AS (
+  SELECT response_id, coin, currency, name, seq, make_timestamp(CAST(json_extract(el, '$[0]') AS BIGINT) * 1000) AS ts,
+         CAST(json_extract(el, '$[1]') AS DOUBLE) AS value FROM e
+  WHERE json_type(el, '$[0]') IN ('UBIGINT', 'BIGINT') AND json_type(el, '$[1]') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+)
+SELECT coin, currency, ts, CAST(ts AS DATE) AS day,
+       arg_min(value, (response_id, seq)) FILTER (WHERE name = 'prices') AS price,
+       arg_min(value, (response_id, seq)) FILTER (WHERE name = 'market_caps') AS market_cap,
+       arg_min(value, (response_id, seq)) FILTER (WHERE name = 'total_volumes') AS volume,
+       count(DISTINCT response_id) AS n_responses
+FROM p GROUP BY coin, currency, ts
+"""

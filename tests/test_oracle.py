@@ -3,8 +3,8 @@ on the same landed tables, on sf0.01 and on the small tables with odd rows."""
 
 import pytest
 
-from chainlens.plans import bitcoin, bitcoin_sql, collectors, collectors_sql, health, health_sql, history, history_sql
-from chainlens.plans import mempool, mempool_sql, prices, prices_sql, snapshots, snapshots_sql, topic, topic_sql
+from chainlens.plans import backtest, bitcoin, bitcoin_sql, collectors, collectors_sql, health, health_sql, history, history_sql
+from chainlens.plans import market_history, mempool, mempool_sql, metrics_sql, prices, prices_sql, rollups, snapshots, snapshots_sql, topic, topic_sql
 from chainlens.streaming import jobs, monitor, moves
 from chainlens.streaming import snapshots as live_snapshots
 
@@ -68,6 +68,9 @@ CASES = [
     (jobs.collector_rejects, collectors_sql.COLLECTOR_REJECTS_SQL, ["source", "id"]),
     (history.history_refetch_plan, history_sql.HISTORY_REFETCH_PLAN_SQL, ["coin", "currency", "range_from"]),
     (history.market_dominance_daily, history_sql.MARKET_DOMINANCE_DAILY_SQL, ["day", "coin"]),
+    (market_history.market_history, history_sql.MARKET_HISTORY_SQL, ["coin", "currency", "ts"]),
+    (backtest.indicator_backtest, history_sql.INDICATOR_BACKTEST_SQL, ["coin"]),
+    (rollups.metric_rollups, metrics_sql.METRIC_ROLLUPS_SQL, ["level", "job", "instance", "metric", "ts"]),
     (moves.price_move_alerts, history_sql.PRICE_MOVE_ALERTS_SQL, ["coin", "poll_id"]),
     (monitor.live_market_monitor, snapshots_sql.LIVE_MARKET_MONITOR_SQL, ["poll_id", "metric"]),
 ]
