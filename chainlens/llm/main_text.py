@@ -14,7 +14,9 @@ Elements that are never main text (scripts, styles, menus, page headers and
 footers, sidebars, forms, and elements with a class, id or role that is the
 name of an advert, a notice or reader comments) are left out before anything is
 summed.  Names that only contain such a word, like has-sidebar, say nothing, and
-the page's body, main and article elements are never left out by name.
+the page's body, main and article elements are never left out by name.  A header
+element goes even inside an article, with any headline in it; tables and captions
+of an article stay.
 
 A missing or empty page gives an empty text.  Character references are
 decoded, white space inside a block becomes one space, and blocks are joined
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +39,19 @@ from .corpus import add_text_columns
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    # A quote delimits a value only after an equals sign; a tag that nothing closes takes the rest of the page.
+    r"|<(/?)([a-z][^\s/>]*+)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-LEFT_OUT = frozenset("nav header footer aside form menu dialog button select figcaption head".split())
+LEFT_OUT = frozenset("nav header footer aside form menu dialog button select head".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar menu navigation nav navbar breadcrumb breadcrumbs "
     "header footer notice cookie cookies consent popup newsletter subscribe share social related comment comments reply replies "
     "respond disqus".split()
 )
 NEVER_BY_NAME = frozenset("html body main article".split())
-ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
+ATTRIBUTE = re.compile(r"(?<![^\s/\"'])([^\s=/\"']++)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))")
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -69,19 +73,42 @@ def named_out(tag: str, attributes: str) -> bool:
     )
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order, each with its path of open tags."""
+class Paths:
+    """The distinct paths of open tags of a page, numbered from the root; each knows its parent and the container it belongs to."""
+
+    def __init__(self) -> None:
+        self.known: dict[tuple[int, str], int] = {}
+        self.parents, self.tags = [0], [""]
+        self.home = [0]  # container of text right here
+        self.inner = [0]  # container of blocks below
+
+    def below(self, parent: int, tag: str) -> int:
+        """The path that `tag` opens below `parent`."""
+        path = self.known.setdefault((parent, tag), len(self.tags))
+        if path == len(self.tags):
+            self.parents.append(parent)
+            self.tags.append(tag)
+            inner = path if tag in CONTAINERS else self.inner[parent]
+            self.inner.append(inner)
+            # A cell that holds text itself belongs to a table of data, and the table to the text around it.
+            self.home.append(self.inner[parent] if tag == "td" else inner if tag in BLOCKS else self.home[parent])
+        return path
+
+
+def blocks(html: str, paths: Paths) -> list[tuple[int, str]]:
+    """The page's blocks of text in order, each with the number of its path."""
     found, pieces = [], []
-    stack: list[tuple[str, bool]] = []  # tag, left out
+    stack: list[tuple[str, bool, int]] = []  # tag, left out, path
+    open_tags: Counter[str] = Counter()  # saves looking for tags that are not open
 
     def close() -> None:
         text = " ".join("".join(pieces).split())
         if text:
-            found.append((tuple(t for t, _ in stack), text))
+            found.append((stack[-1][2] if stack else 0, text))
         pieces.clear()
 
-    def end(index: int) -> None:
-        close()
+    def cut(index: int) -> None:
+        open_tags.subtract(tag for tag, _, _ in stack[index:])
         del stack[index:]
 
     at = 0
@@ -95,40 +122,41 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         if tag == "br":
             pieces.append(" ")
         elif m[2]:
-            open_ = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if open_ is not None:
-                if tag in BLOCKS:
-                    end(open_)
-                elif not any(t in BLOCKS for t, _ in stack[open_:]):
-                    del stack[open_:]
+            if not open_tags[tag]:
+                continue
+            for i in range(len(stack) - 1, -1, -1):
+                if stack[i][0] == tag:
+                    if tag in BLOCKS:
+                        close()
+                    cut(i)
+                    break
+                if tag not in BLOCKS and stack[i][0] in BLOCKS:
+                    break
         else:
             if tag in BLOCKS:
                 close()
                 ended = ENDS.get(tag, set()) | {"p"}
-                for i in range(len(stack) - 1, -1, -1):
+                for i in range(len(stack) - 1, -1, -1) if any(open_tags[t] for t in ended) else ():
                     if stack[i][0] in ended:
-                        del stack[i:]
+                        cut(i)
                         break
                     if stack[i][0] in CONTAINERS or stack[i][0] in ("ul", "ol", "dl", "table"):
                         break
             if tag not in VOID:
                 out = bool(stack and stack[-1][1]) or tag in LEFT_OUT or bool(m[4] and named_out(tag, m[4]))
-                stack.append((tag, out))
+                stack.append((tag, out, paths.below(stack[-1][2] if stack else 0, tag)))
+                open_tags[tag] += 1
     if not (stack and stack[-1][1]):
         pieces.append(unescape(html[at:]))
     close()
     return found
 
 
-def container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path up to its innermost container."""
-    return path[: max((i + 1 for i, tag in enumerate(path) if tag in CONTAINERS), default=0)]
-
-
 def main_text(html: str | None) -> str:
     """The text of the containers with the highest tag-path ratios."""
-    rows = blocks(html or "")
-    sums: dict[tuple[str, ...], list[int]] = {}
+    paths = Paths()
+    rows = blocks(html or "", paths)
+    sums: dict[int, list[int]] = {}
     for path, text in rows:
         s = sums.setdefault(path, [0, 0, 0])
         s[0] += len(text)
@@ -136,17 +164,18 @@ def main_text(html: str | None) -> str:
         s[2] += 1
     ratios = {path: length * (1 + marks) / n for path, (length, marks, n) in sums.items()}
     series = [ratios[path] for path, _ in rows]
-    fused: dict[tuple[str, ...], float] = {}
+    fused = [0.0] * len(paths.tags)
     for i, (path, _) in enumerate(rows):
         near = series[max(0, i - 1) : i + 2]
         # The geometric mean stays low for a short notice next to a long text.
-        fused[container(path)] = max(fused.get(container(path), 0.0), math.sqrt(series[i] * sum(near) / len(near)))
-    for c in fused:
-        if c and c[-1] in ("article", "main"):
-            fused[c] = max(ratio for inner, ratio in fused.items() if inner[: len(c)] == c)
-    best = max(fused.values(), default=0.0)
-    chosen = {c for c in fused if fused[c] >= SHARE_OF_BEST * best}
-    return "\n".join(text for path, text in rows if container(path) in chosen)
+        home = paths.home[path]
+        fused[home] = max(fused[home], math.sqrt(series[i] * sum(near) / len(near)))
+    inside = fused.copy()  # the best of a path and all below it, which have higher numbers
+    for path in range(len(inside) - 1, 0, -1):
+        inside[paths.parents[path]] = max(inside[paths.parents[path]], inside[path])
+    least = SHARE_OF_BEST * inside[0]
+    homes = ((paths.home[path], text) for path, text in rows)
+    return "\n".join(text for c, text in homes if (inside if paths.tags[c] in ("article", "main") else fused)[c] >= least)
 
 
 def extract(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
