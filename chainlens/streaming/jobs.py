@@ -12,6 +12,7 @@ from ..functions import indicators as I
 from ..plans import health as H
 from ..plans import mempool as MP
 from ..plans.collectors import JSON_SOURCES, REJECT_SCHEMA, quarantine, rejected
+from ..plans.metrics import write_metrics
 from ..plans.topic import RECORD_ORDER, indicators_from_records
 from ..session import load_table, run_folder, shared_root, table_path, use_utc
 from ..sources import mempool as M
@@ -161,26 +162,50 @@ def read_indicators(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+# Current values in the metric store.
+PUBLISHED = "instance string, run_id bigint, metric string, ts timestamp, value double, day date, job string, load string"
+
+
+def start_publishing(changed: DataFrame, job: str, store: str, checkpoint: str, trigger: dict | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
+    """Publish what each batch changes of a job's current values to the metric store, as a load of its own."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_metrics(batch.withColumn("job", F.lit(job)), store, f"batch-{batch_id}")
+
+    return start_batches(changed, checkpoint, run, mode="update", trigger=trigger, state_partitions=state_partitions)
+
+
+def current_values(spark: SparkSession, store: str, job: str, keys: list[str]) -> DataFrame:
+    """The value that a job published last for each of `keys`; none before its first batch."""
+    if not is_directory(spark, store):
+        return spark.createDataFrame([], PUBLISHED).select(*keys, "value")
+    batch = F.substring_index("load", "-", -1).cast("long")
+    return spark.read.schema(PUBLISHED).parquet(store).filter(F.col("job") == job).groupBy(*keys).agg(F.max_by("value", batch).alias("value"))
+
+
 # Indicator messages to the six gauges.
 def gauge_stream(indicators: DataFrame) -> DataFrame:
-    """Streaming aggregate: per gauge, its field of the last message (missing = 0)."""
+    """Streaming aggregate: per gauge, its field of the last message (missing = 0) and that message's time."""
     g = I.fill_missing(indicators)
     long = g.select(
         F.struct(*RECORD_ORDER).alias("_o"),
         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in I.INDICATOR_FIELDS])),
     )
-    return long.groupBy("metric").agg(F.max_by("value", "_o").alias("value"))
+    return long.groupBy("metric").agg(F.max_by("value", "_o").alias("value"), F.max("_o.timestamp").alias("ts"))
 
 
-def start_gauge_job(indicators: DataFrame, gauges_path: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the six gauges current; every batch republishes all six (0 before any message)."""
-    names = indicators.sparkSession.createDataFrame([(m,) for m in I.INDICATOR_FIELDS], "metric string")
+def start_gauge_job(indicators: DataFrame, store: str, checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the six gauges current in the metric store."""
+    labelled = gauge_stream(indicators).withColumn("instance", F.lit("crypto-consumer:8002"))
+    return start_publishing(labelled, "crypto_consumer", store, checkpoint, trigger, state_partitions)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        full = names.join(batch, on="metric", how="left").select("metric", F.coalesce("value", F.lit(0.0)).alias("value"))
-        _overwrite(full, gauges_path)
 
-    return start_batches(gauge_stream(indicators), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+def read_gauges(spark: SparkSession, store: str) -> DataFrame:
+    """The six gauges as last published, 0 before any message."""
+    names = spark.createDataFrame([(m,) for m in I.INDICATOR_FIELDS], "metric string")
+    published = current_values(spark, store, "crypto_consumer", ["metric"])
+    return names.join(published, "metric", "left").select("metric", F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
 def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -188,17 +213,18 @@ def stream_gauges(spark: SparkSession, tables_dir: str, folder: str | None = Non
     root = folder or run_folder(spark, "stream_gauges")
     stream_indicators(spark, tables_dir, folder=f"{root}/indicator_job")
     ind = folder_stream(spark, f"{root}/indicator_job/indicators", INDICATOR_SCHEMA)
-    q = start_gauge_job(ind, f"{root}/gauges", f"{root}/checkpoint", state_partitions=replay_partitions(spark))
+    q = start_gauge_job(ind, f"{root}/metrics", f"{root}/checkpoint", state_partitions=replay_partitions(spark))
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/gauges")
+    return read_gauges(spark, f"{root}/metrics")
 
 
 # Producer health counters.
 def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
-    """Long streaming aggregate (instance, run_id, metric, value) of counters and summaries."""
+    """Long streaming aggregate (instance, run_id, metric, value) of counters and summaries, with the time of their last event."""
     s = dedupe(sends, ["run_id", "seq"]).select(
         "instance",
         "run_id",
+        "ts",
         F.inline(
             F.array(
                 F.struct(F.lit("messages_sent_total").alias("metric"), (F.col("outcome") == "ok").cast("double").alias("v")),
@@ -209,6 +235,7 @@ def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
     t = dedupe(timings, timings.columns).select(
         "instance",
         "run_id",
+        "ts",
         F.inline(
             F.array(
                 F.struct(F.concat("metric", F.lit("_count")).alias("metric"), F.lit(1.0).alias("v")),
@@ -216,15 +243,13 @@ def health_stream(sends: DataFrame, timings: DataFrame) -> DataFrame:
             )
         ),
     )
-    return s.unionByName(t).groupBy("instance", "run_id", "metric").agg(F.sum("v").alias("value"))
+    return s.unionByName(t).groupBy("instance", "run_id", "metric").agg(F.sum("v").alias("value"), F.max("ts").alias("ts"))
 
 
-def start_health_job(sends: DataFrame, timings: DataFrame, metrics_path: str, checkpoint: str,
+def start_health_job(sends: DataFrame, timings: DataFrame, store: str, checkpoint: str,
                      trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, metrics_path)
-
-    return start_batches(health_stream(sends, timings), checkpoint, run, mode="complete", trigger=trigger, state_partitions=state_partitions)
+    """Keep every run's counters and summaries current in the metric store."""
+    return start_publishing(health_stream(sends, timings), "crypto_producer", store, checkpoint, trigger, state_partitions)
 
 
 def stream_delivery_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -235,7 +260,7 @@ def stream_delivery_counts(spark: SparkSession, tables_dir: str, folder: str | N
         f"{root}/metrics", f"{root}/checkpoint", state_partitions=replay_partitions(spark),
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/metrics").select("instance", "run_id", "metric", "value")
+    return current_values(spark, f"{root}/metrics", "crypto_producer", ["instance", "run_id", "metric"])
 
 
 # Latest quote per coin and currency.
