@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..session import spread
-from .html import parse_html
+from .html import each_page, in_batches, parse_html
 
 RAW_FIELDS = (
     "txid", "method", "block", "age", "from_id", "from_label", "to_id", "to_label",
@@ -77,28 +77,15 @@ def _row_strings(row) -> dict:
     return r
 
 
-# Output rows per Arrow batch returned to Spark.
-OUTPUT_BATCH_ROWS = 8192
-
-
 def _raw_rows(batches):
     schema = pa.schema([("page_id", pa.int64()), ("pos", pa.int32())] + [(f, pa.string()) for f in RAW_FIELDS])
-    out = {k: [] for k in schema.names}
-    for b in batches:
-        for pid, doc in zip(b.column("page_id").to_pylist(), b.column("html").to_pylist()):
-            rows = parse_html(doc).find_all("tr")
-            for pos, row in enumerate(rows):
-                if pos == 0:
-                    continue
-                out["page_id"].append(pid)
-                out["pos"].append(pos)
-                for k, v in _row_strings(row).items():
-                    out[k].append(v)
-            if len(out["page_id"]) >= OUTPUT_BATCH_ROWS:
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
-                out = {k: [] for k in schema.names}
-    if out["page_id"]:
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+    rows = (
+        (pid, pos, *_row_strings(row).values())
+        for pid, doc in each_page(batches)
+        for pos, row in enumerate(parse_html(doc).find_all("tr"))
+        if pos
+    )
+    return in_batches(rows, schema)
 
 
 def raw_rows(pages: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import pyarrow as pa
 
-from chainlens.sources.ethereum import eth_transactions
-from chainlens.sources.html import OUTPUT_ROWS, find_elements, in_batches, parse_html
+from chainlens.sources.ethereum import _raw_rows, eth_transactions
+from chainlens.sources.html import OUTPUT_CHARS, OUTPUT_ROWS, find_elements, in_batches, parse_html
 
 
 def test_tree_rules():
@@ -80,3 +80,12 @@ def test_find_elements(spark):
 def test_found_elements_come_in_batches_of_bounded_size():
     many = in_batches(((i, [("class", "x")]) for i in range(OUTPUT_ROWS + 1)), pa.schema([("i", pa.int64()), ("attrs", pa.map_(pa.string(), pa.string()))]))
     assert [b.num_rows for b in many] == [OUTPUT_ROWS, 1]
+
+
+def test_page_rows_come_in_batches_of_bounded_size():
+    # Made-up pages with far more text than usual.
+    html = "<table><tr></tr>" + _row(fee="9" * (OUTPUT_CHARS // 2)) * 2 + "</table>"
+    pages = pa.RecordBatch.from_pydict({"page_id": [1, 2, 3], "html": [html, None, html]})
+    batches = list(_raw_rows([pages]))
+    assert [b.num_rows for b in batches] == [2, 2]
+    assert [r for b in batches for r in zip(b["page_id"].to_pylist(), b["pos"].to_pylist())] == [(1, 1), (1, 2), (3, 1), (3, 2)]
