@@ -35,17 +35,19 @@ def add_text_columns(
     *,
     text: str = "text",
     keep: Sequence[str] | None = None,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """Append columns computed from the whole text of each row.
 
     `prepare` runs once per task and returns the function that turns a list of
     texts into one value list per field.  `keep` names the input columns to
-    return (all by default; leaving out the text spares its way back).  Input
+    return (all by default; leaving out the text spares its way back).  The
+    values of the columns `beside` are passed to the function after the texts.  Input
     columns with the name of a new field are replaced.
     """
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
-    source = df.select(*dict.fromkeys([*kept, text]))
+    source = df.select(*dict.fromkeys([*kept, text, *beside]))
     schema = T.StructType([source.schema[c] for c in kept] + list(fields))
     arrow = [to_arrow_type(f.dataType) for f in fields]
 
@@ -54,7 +56,7 @@ def add_text_columns(
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                columns = compute(part.column(text).to_pylist())
+                columns = compute(*(part.column(c).to_pylist() for c in (text, *beside)))
                 made = [pa.array(c, kind) for c, kind in zip(columns, arrow, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, [*kept, *(f.name for f in fields)])
 

@@ -1,21 +1,22 @@
 """Quality rules: counting rules, then language-specific perplexity bands.
 
-The language model is a modified Kneser-Ney model of four-symbol sequences.
-Characters fall into a fixed alphabet (letters, and classes of other
-characters), so the model has at most ALPHABET ** 4 entries however large the
-corpus is.  Spark counts the sequences over every document; the smoothed
-log-probabilities are kept in arrays sorted by sequence number and looked up
-by binary search.
+Every language has a modified Kneser-Ney model of its own, over sequences of
+ORDER bytes of the texts as they are: no characters are folded together, so
+all alphabets count.  Spark counts the sequences over every document; the
+smoothed log-probabilities are kept in arrays sorted by the sequences' hashes
+and looked up by binary search.  A text must not vouch for itself, so each
+sequence counts less by what one of its texts adds to it, and one that a single
+text has counts as unseen.
 
 A document fails the counting rules when it has fewer than 50 words or when
 over half its words lie in three-word windows that recur in it.  Of the rest,
-those stay whose perplexity lies inside their language's band: the median plus
-or minus a multiple of the median deviation, over all texts of the language.
-Copies of a text count once there, so a much repeated text does not narrow the
-band.
+those stay whose perplexity per word lies inside their language's band: the
+median of its logarithm plus or minus a multiple of the median deviation, over
+all texts of the language.  Copies of a text count once there, so a much
+repeated text does not narrow the band.
 
-A missing text counts as empty and fails; a missing language is a language of
-its own.
+A missing text counts as empty and fails; a missing language counts as an
+empty one, which has a model and a band like any other.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ from pyspark.sql import types as T
 from ..session import load_table
 from .corpus import add_text_columns, encoded, written
 
-ALPHABET = 48
-ORDER = 4
+ALPHABET = 257  # the bytes, and 0 for the place before a text
+ORDER = 5
+TEXTS_AT_ONCE = 1 << 10  # whose sequences are counted together, unless they are long
+BYTES_AT_ONCE = 1 << 21
+HELD = 1 << 21  # different sequences that a task holds before it passes their counts on
 LEAST_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -76,55 +80,101 @@ def rule_counts(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def _classes() -> np.ndarray:
-    """The class, 1 to ALPHABET - 1, of every code point up to 65535; 0 stands before a text."""
-    points = np.arange(0x10000)
-    table = (39 + points % 8).astype(np.uint8)  # letters of other alphabets, spread over eight classes
-    for p in range(0x10000):
-        c = chr(p)
-        if "a" <= c <= "z":
-            table[p] = p - 96
-        elif c.isupper():
-            table[p] = 27
-        elif c.isdigit():
-            table[p] = 28
-        elif c == "\n":
-            table[p] = 30
-        elif c.isspace():
-            table[p] = 29
-        elif not c.isalpha():
-            table[p] = {".": 31, ",": 32, "!": 33, "?": 34, ";": 34, ":": 34, "|": 37}.get(
-                c, 36 if c.encode("utf-8", "replace") in SYMBOLS else 35 if c in "'\"()-" else 38 if p < 128 else 47
-            )
-    return table
-
-
-CLASSES = _classes()
+def sequence_parts(text: str | None) -> Iterator[np.ndarray]:
+    """The number of the sequence of ORDER bytes that ends at each byte, for so many bytes at once."""
+    data = encoded(text)
+    padded = np.zeros(len(data) + ORDER - 1, np.int16)
+    padded[ORDER - 1 :] = np.frombuffer(data, np.uint8)
+    padded[ORDER - 1 :] += 1
+    for start in range(0, len(data), BYTES_AT_ONCE):
+        part = padded[start : start + BYTES_AT_ONCE + ORDER - 1].astype(np.int64)
+        size = len(part) - ORDER + 1
+        number = part[:size]
+        for k in range(1, ORDER):
+            number = number * ALPHABET + part[k : k + size]
+        yield number
 
 
 def sequences(text: str | None) -> np.ndarray:
-    """The number of the four-symbol sequence that ends at each character."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    padded = np.zeros(len(points) + ORDER - 1, np.int32)
-    padded[ORDER - 1 :] = CLASSES[np.minimum(points, 0xFFFF)]
-    number = padded[: len(points)]
-    for k in range(1, ORDER):
-        number = number * ALPHABET + padded[k : k + len(points)]
-    return number
+    """The numbers of a whole text's sequences."""
+    return np.concatenate([np.zeros(0, np.int64), *sequence_parts(text)])
+
+
+def hashed(numbers: np.ndarray) -> np.ndarray:
+    """Hashes of sequence numbers; different numbers have different hashes."""
+    value = numbers.astype(np.uint64)
+    with np.errstate(over="ignore"):
+        value *= np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(32)
+        value *= np.uint64(0xD6E8FEB86659FD93)
+    return value
+
+
+def count_sequences(texts: list[np.ndarray]) -> np.ndarray:
+    """Rows of sequence, times it occurs, and texts that have it; takes up to TEXTS_AT_ONCE texts."""
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    pairs, times = np.unique(np.concatenate(texts) * TEXTS_AT_ONCE + owner, return_counts=True)
+    return added(np.stack([pairs // TEXTS_AT_ONCE, times, np.ones_like(times)]))
+
+
+def added(counts: np.ndarray) -> np.ndarray:
+    """One column for each sequence, given columns in order of their sequence."""
+    first = np.flatnonzero(np.diff(counts[0], prepend=-1))
+    return np.vstack([counts[0][first], np.add.reduceat(counts[1:], first, axis=1)])
+
+
+def merged(parts: list[np.ndarray]) -> np.ndarray:
+    """Counts of the same sequences added up."""
+    counts = np.concatenate(parts, axis=1)
+    return added(counts[:, np.argsort(counts[0], kind="stable")])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(ALPHABET**ORDER, np.int64)
+    """Counts of sequences by language, added up within the task as far as they can be held."""
+    waiting: dict[str, list[np.ndarray]] = {}  # sequences of texts by language
+    held: dict[str, np.ndarray] = {}  # counts by language
+
+    def hold(language: str, counts: np.ndarray) -> None:
+        held[language] = merged([held[language], counts]) if language in held else counts
+
+    def count_waiting() -> None:
+        for language, texts in waiting.items():
+            hold(language, count_sequences(texts))
+        waiting.clear()
+
+    def pass_on() -> Iterator[pa.RecordBatch]:
+        for language, counts in held.items():
+            columns = [pa.repeat(pa.scalar(language, pa.string()), counts.shape[1]), *map(pa.array, counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["language", "sequence", "n", "texts"])
+        held.clear()
+
+    size = 0
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            texts = batch.column(0).slice(start, 1000).to_pylist()
-            total += np.bincount(np.concatenate([sequences(t) for t in texts]), minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["sequence", "n"])
+        for language, text in zip(*((x.as_py() for x in c) for c in batch.columns)):
+            parts = sequence_parts(text)
+            first = next(parts, None)
+            if first is None:
+                continue
+            if len(first) < BYTES_AT_ONCE:
+                waiting.setdefault(language, []).append(first)
+                size += len(first)
+            else:
+                whole = count_sequences([first])
+                for part in parts:
+                    whole = merged([whole, count_sequences([part])])
+                whole[2] = 1  # all parts are one text
+                hold(language, whole)
+            if size >= BYTES_AT_ONCE or len(waiting.get(language, ())) == TEXTS_AT_ONCE:
+                count_waiting()
+                size = 0
+            if sum(c.shape[1] for c in held.values()) > HELD:
+                yield from pass_on()
+    count_waiting()
+    yield from pass_on()
 
 
 class SequenceModel:
-    """Interpolated modified Kneser-Ney probabilities in arrays sorted by sequence number."""
+    """Interpolated modified Kneser-Ney probabilities in arrays sorted by the hashes of the sequences."""
 
     def __init__(self, numbers: np.ndarray, counts: np.ndarray) -> None:
         levels = [(numbers.astype(np.int64), counts.astype(np.int64))]
@@ -142,35 +192,71 @@ class SequenceModel:
             rest = np.bincount(place, taken, len(context)) / np.maximum(sums, 1)
             lower = probability[np.searchsorted(shorter, keys % ALPHABET ** (n - 1))]
             probability, shorter = (c - taken) / sums[place] + rest[place] * lower, keys
-            self.levels.insert(0, (keys, np.log(probability).astype(np.float32), context, np.log(rest).astype(np.float32)))
+            level: list[np.ndarray] = []
+            for numbers, values in ((keys, probability), (context, rest)):
+                hashes = hashed(numbers)
+                order = np.argsort(hashes)
+                level += hashes[order], np.log(values[order]).astype(np.float32)
+            self.levels.insert(0, tuple(level))
+
+    @classmethod
+    def of(cls, levels: list[tuple[np.ndarray, ...]]) -> SequenceModel:
+        """The model with these arrays; without any, all bytes are equally likely."""
+        model = cls.__new__(cls)
+        model.levels = levels
+        return model
 
     def log_probabilities(self, numbers: np.ndarray) -> np.ndarray:
         """Of each sequence's last symbol after the others; unseen ones back off to shorter contexts."""
         result = np.zeros(len(numbers), np.float32)
         left = np.arange(len(numbers))
         for n, (keys, logs, context, rest) in zip(range(ORDER, 0, -1), self.levels):
-            wanted = numbers[left] % ALPHABET**n
+            if n < ORDER:
+                numbers = numbers % ALPHABET**n
+            wanted = hashed(numbers)
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             hit = keys[at] == wanted
             result[left[hit]] += logs[at[hit]]
-            left, wanted = left[~hit], wanted[~hit]
+            left, numbers = left[~hit], numbers[~hit]
             if not len(left):
                 return result
-            at = np.minimum(np.searchsorted(context, wanted // ALPHABET), len(context) - 1)
-            result[left] += np.where(context[at] == wanted // ALPHABET, rest[at], 0)
+            wanted = hashed(numbers // ALPHABET)
+            at = np.minimum(np.searchsorted(context, wanted), len(context) - 1)
+            result[left] += np.where(context[at] == wanted, rest[at], 0)
         result[left] -= math.log(ALPHABET)
         return result
 
-    def perplexity(self, text: str | None) -> float:
-        """One for an empty text."""
-        return float(np.exp(-self.log_probabilities(sequences(text)).mean(dtype=float))) if text else 1.0
+    def surprise(self, text: str | None) -> float:
+        """Minus the natural logarithm of a whole text's probability."""
+        return -sum(float(self.log_probabilities(numbers).sum(dtype=float)) for numbers in sequence_parts(text))
+
 
+def language_column() -> Column:
+    return F.coalesce("lang", F.lit("")).alias("language")
 
-def fit(documents: DataFrame) -> SequenceModel | None:
-    """Count every document's sequences; none for an empty table."""
-    counts = documents.select("text").mapInArrow(_count, "sequence int, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
-    table = counts.orderBy("sequence").toPandas()  # at most ALPHABET ** ORDER rows
-    return SequenceModel(table["sequence"].to_numpy(), table["n"].to_numpy()) if len(table) else None
+
+def fit(documents: DataFrame) -> dict[str, SequenceModel]:
+    """A model for each language, from the sequences of every document.
+
+    The driver holds the different sequences of ORDER bytes that texts share, not the texts' own.
+    """
+    counts = (
+        documents.select(language_column(), "text")
+        .mapInArrow(_count, "language string, sequence long, n long, texts long")
+        .groupBy("language", "sequence")
+        .agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    )
+    # Less what one of its texts adds on average: the count that a text having the sequence finds in the others.
+    others = (F.col("n") - F.ceil(F.col("n") / F.col("texts"))).alias("n")
+    table = counts.select("language", "sequence", others).filter("n > 0").toArrow()
+    languages = table["language"].combine_chunks().dictionary_encode()
+    of, numbers, n = languages.indices.to_numpy(), table["sequence"].to_numpy(), table["n"].to_numpy()
+    models = {}
+    for i, language in enumerate(languages.dictionary.to_pylist()):
+        rows = np.flatnonzero(of == i)
+        rows = rows[np.argsort(numbers[rows])]
+        models[language] = SequenceModel(numbers[rows], n[rows])
+    return models
 
 
 def join_language(rows: DataFrame, facts: DataFrame, part: Column) -> DataFrame:
@@ -185,31 +271,36 @@ def join_language(rows: DataFrame, facts: DataFrame, part: Column) -> DataFrame:
 
 def judge(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add the rule counts, `perplexity`, `base_failed` and `kept` to each document."""
-    model = fit(documents)
-    shared = documents.sparkSession.sparkContext.broadcast(model and model.levels)
+    shared = documents.sparkSession.sparkContext.broadcast({k: m.levels for k, m in fit(documents).items()})
 
     def prepare():
-        own = SequenceModel.__new__(SequenceModel)
-        own.levels = shared.value
-        return lambda texts: [*zip(*map(rule_counts, texts)), [own.perplexity(t) for t in texts]]
+        models = {language: SequenceModel.of(levels) for language, levels in shared.value.items()}
+        unknown = SequenceModel.of([])
+
+        def compute(texts, languages):
+            counts = [rule_counts(t) for t in texts]
+            levels = [models.get(x or "", unknown).surprise(t) / max(c[0], 1) for t, x, c in zip(texts, languages, counts)]
+            return [*zip(*counts), levels]
+
+        return compute
 
-    fields = [*RULE_FIELDS, T.StructField("perplexity", T.DoubleType())]
+    fields = [*RULE_FIELDS, T.StructField("perplexity", T.DoubleType())]  # its logarithm up to the result, as it can be very large
     new = {*(f.name for f in fields), "base_failed", "kept"}
     columns = [c for c in (documents.columns if keep is None else keep) if c not in new]
-    scored = add_text_columns(documents, fields, prepare, keep=list(dict.fromkeys([*columns, "lang"])))
+    scored = add_text_columns(documents, fields, prepare, keep=list(dict.fromkeys([*columns, "lang"])), beside=["lang"])
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scored = written(scored.withColumn("base_failed", failed), "perplexity")
     # Few rows: a language's distinct levels come down to its median and the median deviation.
-    language = F.coalesce("lang", F.lit(""))
-    texts = scored.filter(~F.col("base_failed")).select(language.alias("language"), F.log("perplexity").alias("level")).distinct()
+    texts = scored.filter(~F.col("base_failed")).select(language_column(), F.col("perplexity").alias("level")).distinct()
     middle = texts.groupBy("language").agg(F.percentile_approx("level", 0.5, 10_000).alias("middle"))
     away = F.percentile_approx(F.abs(F.col("level") - F.col("middle")), 0.5, 10_000)
     bands = join_language(texts, middle, F.xxhash64("level")).groupBy("language", "middle").agg(F.greatest(BAND * away, F.lit(LEAST_BAND)).alias("width"))
     row = F.struct(*scored.columns).alias("row")
-    judged = join_language(scored.select(row, language.alias("language")), bands, F.monotonically_increasing_id())
-    inside = F.abs(F.log("row.perplexity") - F.col("middle")) <= F.col("width")
+    judged = join_language(scored.select(row, language_column()), bands, F.monotonically_increasing_id())
+    inside = F.abs(F.col("row.perplexity") - F.col("middle")) <= F.col("width")
     kept = ~F.col("row.base_failed") & F.coalesce(inside, F.lit(True))
-    return judged.select(*(F.col("row")[c].alias(c) for c in [*columns, *(f.name for f in fields), "base_failed"]), kept.alias("kept"))
+    found = (F.col("row")[c].alias(c) for c in [*columns, *(f.name for f in RULE_FIELDS)])
+    return judged.select(*found, F.exp("row.perplexity").alias("perplexity"), F.col("row.base_failed").alias("base_failed"), kept.alias("kept"))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

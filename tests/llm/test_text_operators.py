@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -72,6 +73,29 @@ def test_sequence_model_probabilities_sum_to_one():
         assert np.exp(model.log_probabilities(numbers)).sum() == pytest.approx(1, abs=0.02)
 
 
+def test_sequences_are_counted_by_text(monkeypatch):
+    monkeypatch.setattr(perplexity, "BYTES_AT_ONCE", 400)
+    monkeypatch.setattr(perplexity, "HELD", 300)
+    texts = [(["en", "de"][i % 2], t) for i, t in enumerate([prose(1, 9), prose(2, 300), None, "", *(prose(i, 30) for i in range(20)), "é😀 x" * 90])]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*texts)], ["language", "text"])
+    times, having = Counter(), Counter()
+    for part in perplexity._count([batch]):
+        for language, sequence, n, with_it in zip(*(c.to_pylist() for c in part.columns)):
+            times[language, sequence] += n
+            having[language, sequence] += with_it
+    each = [Counter((language, int(s)) for s in perplexity.sequences(t)) for language, t in texts]
+    assert times == sum(each, Counter()) and having == Counter(k for c in each for k in c)
+
+
+def test_letters_of_every_alphabet_count(spark):
+    # Made-up Cyrillic prose, and a text in which every letter is replaced by the one eight places on.
+    letters = dict(zip("abcdefghijklmnopqrstuvwxyz", map(chr, range(0x430, 0x44A))))
+    texts = [prose(i, 90).translate(str.maketrans(letters)) for i in range(40)]
+    texts.append("".join(chr(ord(c) + 8) if c > "\u0400" else c for c in texts[0]))
+    judged = rows_of(perplexity.judge(spark.createDataFrame([(i, t, "ru") for i, t in enumerate(texts)], "doc_id long, text string, lang string")))
+    assert sum(judged[i].kept for i in range(40)) >= 36 and not judged[40].kept and not judged[40].base_failed
+
+
 def test_quality_rules(documents, none):
     got = rows_of(perplexity.judge(documents))
     assert len(got) == documents.count() and got[38].base_failed and got[38].n_words == 0 and not got[43].kept
