@@ -87,15 +87,27 @@ def test_sequences_are_counted_by_text(monkeypatch):
     assert times == sum(each, Counter()) and having == Counter(k for c in each for k in c)
 
 
-def test_letters_of_every_alphabet_count(spark):
-    # Made-up Cyrillic prose, and a text in which every letter is replaced by the one eight places on.
+@pytest.fixture(scope="module")
+def cyrillic(spark):
+    """Made-up Cyrillic prose, and as the last a text in which every letter is replaced by the one eight places on."""
     letters = dict(zip("abcdefghijklmnopqrstuvwxyz", map(chr, range(0x430, 0x44A))))
     texts = [prose(i, 90).translate(str.maketrans(letters)) for i in range(40)]
     texts.append("".join(chr(ord(c) + 8) if c > "\u0400" else c for c in texts[0]))
-    judged = rows_of(perplexity.judge(spark.createDataFrame([(i, t, "ru") for i, t in enumerate(texts)], "doc_id long, text string, lang string")))
+    return spark.createDataFrame([(i, t, "ru") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+
+
+def test_letters_of_every_alphabet_count(cyrillic):
+    judged = rows_of(perplexity.judge(cyrillic))
     assert sum(judged[i].kept for i in range(40)) >= 36 and not judged[40].kept and not judged[40].base_failed
 
 
+def test_pipeline_drops_junk_of_every_alphabet(spark, cyrillic):
+    import corpus_pipeline
+
+    kept = {r.doc_id for r in corpus_pipeline.quality_rules(spark, cyrillic, "").collect()}
+    assert len(kept) >= 36 and 40 not in kept
+
+
 def test_quality_rules(documents, none):
     got = rows_of(perplexity.judge(documents))
     assert len(got) == documents.count() and got[38].base_failed and got[38].n_words == 0 and not got[43].kept
