@@ -19,8 +19,10 @@ with the same anchor form a run, and runs are compared by anchor.
   symbol.  No suffix is sorted again.  After four rounds, suffixes between which
   no round drew a border share four symbols, which is 200 bytes.
 - An anchor whose different runs have more text than one task should hold, as
-  of a common phrase with other text around it, is split by a second key, the
-  digest of the whole window.  Equal windows still meet, and nothing is held.
+  of a common phrase with other text around it, is divided.  Equal windows have
+  their anchor at the same place, so runs are cut into parts by that place, and
+  parts meet when they agree in all bytes that their windows share.  Equal parts
+  are repeats throughout, different ones are searched like runs.
 
 Texts are compared as UTF-8 bytes and never joined.  A missing text is empty; a
 text shorter than a window keeps everything.
@@ -48,7 +50,8 @@ BLOCK = 50  # WINDOW is a multiple
 ROUNDS = WINDOW // BLOCK
 CHUNK = 1 << 22  # bytes of a text whose anchors are computed at once
 SHARD = 1 << 17
-TOGETHER = 1 << 19  # bytes of runs that are searched together; an anchor with more is split by window
+TOGETHER = 1 << 19  # bytes of runs that are searched together; an anchor with more is divided
+PARTS = (13, 1)  # windows in a part when an anchor is divided, and when a group of its parts is still too large
 ROWS_AT_ONCE = 20_000
 BESIDE = (WINDOW - ANCHOR) // 2  # a window has at least this many bytes before or behind its anchor
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -165,9 +168,9 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each wanted run, or for a large anchor a row without text for each of its windows."""
-    names = ["anchor", "window", "row", "start", "once", "ahead", "data"]
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary())
+    """The text of each wanted run."""
+    names = ["anchor", "row", "start", "once", "large", "ahead", "data"]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.int64(), pa.binary())
 
     def made(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -177,12 +180,8 @@ def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "wanted"))):
             data = encoded(text)
             for w in wanted:
-                anchor, start, number, once = w["anchor"], w["start"], w["number"], w["once"]
-                if w["large"]:
-                    for i in range(start, start + number):
-                        rows.append((anchor, xxhash.xxh3_64_intdigest(data[i : i + WINDOW]) - (1 << 63), row, i, once, None, None))
-                else:
-                    rows.append((anchor, 0, row, start, once, w["ahead"], data[start : start + number + WINDOW - 1]))
+                start = w["start"]
+                rows.append((w["anchor"], row, start, w["once"], w["large"], w["ahead"], data[start : start + w["number"] + WINDOW - 1]))
                 if len(rows) >= ROWS_AT_ONCE:
                     yield made(rows)
                     rows = []
@@ -202,9 +201,9 @@ def may_repeat(runs: list[tuple[int, bytes]]) -> list[bool]:
 
 
 def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search the runs of whole anchors together; the input is sorted by anchor and window."""
+    """Search the runs of whole groups together; the input is sorted by anchor and part."""
     held: list[tuple[int, int, bool, bytes]] = []
-    group: list[tuple[int, int, bool, int, bytes]] = []  # the runs of the present anchor
+    group: list[tuple[int, int, bool, int, bytes]] = []  # the runs of the present group
 
     def found(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in spans], pa.int64()) for i in range(3)], ["row", "from", "to"])
@@ -220,35 +219,23 @@ def _search_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     def close() -> int:
-        """Take over what has to be searched of the anchor just read; returns its bytes."""
+        """Take over what has to be searched of the group just read; returns its bytes."""
         kept = [(*g[:3], g[4]) for g, wanted in zip(group, may_repeat([g[3:] for g in group])) if wanted]
         held.extend(kept)
         group.clear()
         return sum(len(k[3]) for k in kept)
 
     present, size = None, 0
-    last, first = None, None  # the window read last, and its first place until a second one is seen
     for batch in batches:
-        equal = []
         for anchor, window, row, start, once, ahead, data in zip(*(c.to_pylist() for c in batch.columns)):
-            if data is None:
-                place = (row, start, start + WINDOW) if once else None
-                if (anchor, window) == last:
-                    equal += [p for p in (first, place) if p]
-                    first = None
-                else:
-                    last, first = (anchor, window), place
-                continue
-            if anchor != present:
+            if (anchor, window) != present:
                 size += close()
-                present = anchor
+                present = anchor, window
                 if size > TOGETHER:
                     yield search()
                     held.clear()
                     size = 0
             group.append((row, start, once, ahead, data))
-        if equal:
-            yield found(equal)
     close()
     if held:
         yield search()
@@ -278,8 +265,42 @@ def shared_runs(texts: DataFrame) -> DataFrame:
     )
 
 
+def divided(runs: DataFrame, size: int) -> DataFrame:
+    """Cut runs into parts of `size` windows, by the bytes from a window to its anchor.
+
+    `window` is a hash of the bytes that all windows of a part share, so equal
+    windows meet in one group.  Adds the `copies` of each part's text in its group,
+    `first` for one of them, and whether the group's texts `differ` and are `large`.
+    """
+    least = F.col("ahead") - F.length("data") + WINDOW  # bytes from the last window to the anchor
+    low = F.col("nth") * size
+    skipped = F.greatest(F.col("ahead") - low - (size - 1), F.lit(0))
+    end = F.col("ahead") - F.greatest(least, low) + WINDOW
+    common = F.substring("data", (F.col("ahead") - low + 1).cast("int"), F.lit(WINDOW - size + 1))
+    parts = runs.withColumn("nth", F.explode(F.sequence(F.floor(least / size), F.floor(F.col("ahead") / size)))).select(
+        "anchor",
+        F.xxhash64("nth", common).alias("window"),
+        "row",
+        (F.col("start") + skipped).alias("start"),
+        "once",
+        (F.col("ahead") - skipped).alias("ahead"),
+        F.substring("data", (skipped + 1).cast("int"), (end - skipped).cast("int")).alias("data"),
+    )
+    group, same = Window.partitionBy("anchor", "window"), Window.partitionBy("anchor", "window", "data")
+    return (
+        parts.repartition("anchor", "window")
+        .withColumn("copies", F.count("*").over(same))
+        .withColumn("first", F.row_number().over(same.orderBy("row", "start")) == 1)
+        .withColumn("differ", F.min("data").over(group) != F.max("data").over(group))
+        .withColumn("large", F.sum(F.when(F.col("first"), F.length("data"))).over(group) > TOGETHER)
+    )
+
+
 def searched_pieces(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """What is compared where runs of an anchor differ; rows with equal `anchor` and `window` have to meet."""
+    """What is compared where runs of an anchor differ; rows with equal `anchor` and `window` have to meet.
+
+    `repeated` tells of parts whether they are repeats throughout; it is null where a search has to find out.
+    """
     # One of each different run is searched; what is found counts for runs that occur once.
     one_each = (
         shared.filter("differ")
@@ -293,11 +314,26 @@ def searched_pieces(texts: DataFrame, shared: DataFrame) -> DataFrame:
     wanted = one_each.groupBy(F.col("at.row").alias("_row")).agg(
         F.collect_list(F.struct("anchor", "at.start", "at.number", "at.ahead", "once", "large")).alias("wanted")
     )
-    return (
+    cut = (
         texts.join(wanted, "_row")
         .select(F.col("_row").alias("row"), "text", "wanted")
-        .mapInArrow(_cut_runs, "anchor long, window long, row long, start long, once boolean, ahead long, data binary")
+        .mapInArrow(_cut_runs, "anchor long, row long, start long, once boolean, large boolean, ahead long, data binary")
     )
+    columns = ["anchor", "window", "row", "start", "once", "ahead", "data"]
+    unknown = F.lit(None).cast("boolean").alias("repeated")
+    whole = cut.withColumn("window", F.lit(0).cast("long"))
+    if shared.filter("large").isEmpty():
+        return whole.select(*columns, unknown)
+    whole = written(whole, "cut-runs")
+    pieces, large = whole.filter("not large").select(*columns, unknown), whole.filter("large")
+    for size in PARTS:
+        parts = written(divided(large, size), "run-parts")
+        alike = parts.filter("copies > 1 or not differ").select(*columns, (F.col("copies") > 1).alias("repeated"))
+        one_each = parts.filter("first and differ").withColumn("once", F.col("once") & (F.col("copies") == 1))
+        # The windows of a part of one are all equal, so nothing is left to divide then.
+        large = one_each.filter("large")
+        pieces = pieces.union(alike).union(one_each.filter(~F.col("large") | F.lit(size == 1)).select(*columns, unknown))
+    return pieces
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -306,13 +342,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     shared = written(shared_runs(texts), "shared-runs")
     copied = shared.filter("copies > 1").select("number", F.inline(F.arrays_zip("rows", "starts")).alias("row", "from"))
     whole = copied.select("row", "from", (F.col("from") + F.col("number") + WINDOW - 1).alias("to"))
+    pieces = searched_pieces(texts, shared)
+    parts = pieces.filter("repeated and once").select("row", F.col("start").alias("from"), (F.col("start") + F.length("data")).alias("to"))
     searched = (
-        searched_pieces(texts, shared)
+        pieces.filter("repeated is null")
+        .drop("repeated")
         .repartition("anchor", "window")
         .sortWithinPartitions("anchor", "window")
         .mapInArrow(_search_runs, "row long, from long, to long")
     )
-    return whole.union(searched).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
+    return whole.union(parts).union(searched).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("from", "to")).alias("_spans"))
 
 
 def joined_spans(spans: list[dict] | None) -> list[tuple[int, int]]:

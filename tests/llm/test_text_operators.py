@@ -145,6 +145,14 @@ def test_common_phrase_is_split_into_bounded_groups(spark, monkeypatch):
     assert max(g.held or 0 for g in held) <= 20_000 and len(held) > 300 and max(g.n for g in held) < 100
 
 
+def test_common_passage_is_found_in_whole_spans(spark, monkeypatch):
+    monkeypatch.setattr(shared_passages, "TOGETHER", 20_000)
+    passage = prose(5000, 80)
+    texts = spark.createDataFrame([(i, f"{prose(i, 60)} {passage} {prose(1000 + i, 60)}") for i in range(300)], "doc_id long, text string")
+    spans = shared_passages.repeated_spans(texts).select(F.size("_spans").alias("n")).collect()
+    assert len(spans) == 300 and max(s.n for s in spans) < 60  # the passage has several hundred windows
+
+
 def test_maximal_segments():
     assert [s[1:] for s in toxicity.segments([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])] == [(0, 0), (2, 2), (4, 10)]
     assert toxicity.segments([]) == [] == toxicity.segments([-1.0, -2.0])
